@@ -28,13 +28,17 @@ def validate_files(landing: Landing, contract: Contract) -> DataFrame:
     A file is accepted when it is a CSV candidate, its header carries every
     contract name with exact case, and none of its lines has a surplus value.
     """
-    files = landing.folder_files(contract.dataset)
+    return validate(landing.folder_files(contract.dataset), landing.lines(contract.dataset), contract)
+
+
+def validate(files: DataFrame, lines: DataFrame, contract: Contract) -> DataFrame:
+    """File-level verdicts for a listing and the lines that arrived for it."""
     names = F.split(F.col("header_line"), ",", -1)
     required = F.array(*[F.lit(c) for c in contract.required])
     missing = F.when(
         F.col("header_line").isNotNull(), F.filter(required, lambda c: ~F.array_contains(names, c))
     )
-    stats = line_stats(landing.lines(contract.dataset))
+    stats = line_stats(lines)
     out = files.join(stats, "file_id", "left").select(
         "file_id",
         "file_name",
@@ -49,6 +53,17 @@ def validate_files(landing: Landing, contract: Contract) -> DataFrame:
     return out.withColumn("accepted", accepted)
 
 
+def rejection_reasons() -> F.Column:
+    """Why a validated file was rejected, as a list of short texts."""
+    parts = F.array(
+        F.when(~F.col("is_csv"), F.lit("not a CSV export")),
+        F.when(F.col("missing_columns").isNull(), F.lit("no header")),
+        F.when(F.size("missing_columns") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing_columns", ","))),
+        F.when(F.col("surplus_lines") > 0, F.concat(F.lit("lines with surplus fields: "), F.col("surplus_lines").cast("string"))),
+    )
+    return F.filter(parts, lambda x: x.isNotNull())
+
+
 def accepted_files(landing: Landing, contract: Contract, variants: tuple[str, ...] | None = None) -> list:
     """Listing rows of accepted files, in arrival order (time, then name).
 
