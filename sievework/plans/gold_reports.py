@@ -50,22 +50,26 @@ def cleaned_file(landing: Landing, file_id: int, keep_position: bool = True) ->
     return raw.select(*pos, *[clean_text(F.col(f"`{c}`")).alias(c) for c in raw.columns if c not in pos])
 
 
-def crash_versions(landing: Landing, file_id: int) -> DataFrame:
+def crash_versions(landing: Landing, file_id: int, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per collision id of a crashes file: its highest-numbered line.
 
-    Lines with a NULL or empty id are ignored.
+    Lines with a NULL or empty id are ignored. ``columns`` limits the fields
+    carried (and so read from the scan) besides the id and line number.
     """
     lines = cleaned_file(landing, file_id).where(F.col("COLLISION_ID") != "")
+    if columns is not None:
+        lines = lines.select("file_id", "line_no", "COLLISION_ID", *columns)
     return latest_version(lines, "COLLISION_ID", ["line_no"])
 
 
-def latest_crashes(landing: Landing) -> DataFrame:
-    return crash_versions(landing, resolve_latest(landing, "crashes", "full").file_id)
+def latest_crashes(landing: Landing, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return crash_versions(landing, resolve_latest(landing, "crashes", "full").file_id, columns)
 
 
 def crash_lookup(landing: Landing) -> DataFrame:
     """Collision id to crash date and district, from the newest crashes export."""
-    return latest_crashes(landing).select(
+    needed = ("CRASH_DATE", "BOROUGH", "NUMBER_OF_PERSONS_INJURED", "NUMBER_OF_PERSONS_KILLED")
+    return latest_crashes(landing, needed).select(
         F.col("COLLISION_ID").alias("collision_id"),
         parse_crash_date("CRASH_DATE").alias("crash_date"),
         F.col("BOROUGH").alias("borough"),
@@ -272,7 +276,7 @@ def make_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _crashes_by_day(landing: Landing) -> DataFrame:
-    c = latest_crashes(landing)
+    c = latest_crashes(landing, ("CRASH_DATE", "CRASH_TIME", "BOROUGH", "NUMBER_OF_PERSONS_INJURED", "NUMBER_OF_PERSONS_KILLED"))
     return c.select(
         F.upper("BOROUGH").alias("borough"),
         parse_crash_date("CRASH_DATE").alias("crash_date"),

@@ -161,3 +161,24 @@ def test_year_imputation_beats_the_median(spark, tables):
     rows = out.collect()
     assert rows and all(1900 <= r.predicted_year <= 2027 for r in rows)
     assert len({(r.file_id, r.line_no) for r in rows}) == len(rows)
+
+
+def test_whitespace_audit_matches_python_strip(spark, small_tables):
+    from sievework.sources.landing import Landing as L
+
+    landing = L.load(spark, small_tables)
+    cols = landing.data_columns("vehicles")
+    got = {r.column_name: (r.changed_lines, r.non_ascii_lines) for r in bronze_reports.whitespace_trim_audit(spark, small_tables).collect()}
+    want = {c: [0, 0] for c in cols}
+    for row in landing.lines("vehicles").select(*cols).collect():
+        for c in cols:
+            v = row[c]
+            if v is None or v.strip() == v:
+                continue
+            want[c][0] += 1
+            stripped = v.strip()
+            start = v.find(stripped) if stripped else len(v)
+            removed = v[:start] + v[start + len(stripped):]
+            if any(ord(ch) > 0x7F for ch in removed):
+                want[c][1] += 1
+    assert got == {c: tuple(x) for c, x in want.items()}
