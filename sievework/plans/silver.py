@@ -31,6 +31,7 @@ from sievework.operators.quality import (
     tag_reasons,
 )
 from sievework.sinks.files import write_metrics_csv, write_run_directory, write_table
+from sievework.sources.csv_files import latest_csv, read_csv_strings
 from sievework.sources.landing import Landing, resolve_latest
 
 ISO_DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -117,17 +118,33 @@ def run_silver(
     key = (dataset, version)
     if key not in PRESETS:
         raise ValueError(f"No silver job for silver/{dataset}/{version}")
-    contract, rules = PRESETS[key]
     d = check_run_date(run_date)
-    y = current_year() if year is None else year
     fid = file_id if file_id is not None else resolve_latest(landing, dataset, variant).file_id
-    result = apply_quality_rules(typed_file(landing, contract, fid), rules, d, y)
+    return publish_run(landing.file_frame(fid), root, dataset, version, d, year, dry_run)
+
+
+def publish_run(
+    raw: DataFrame,
+    root: str,
+    dataset: str,
+    version: str,
+    run_date: str,
+    year: int | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Type, tag, count and publish one raw all-text frame; returns the report.
 
+    The metrics aggregate runs first, so a contract or surplus-field failure
+    stops the run before anything is written.
+    """
+    contract, rules = PRESETS[(dataset, version)]
+    d = check_run_date(run_date)
+    y = current_year() if year is None else year
+    result = apply_quality_rules(apply_contract(raw, contract), rules, d, y)
     metrics = run_metrics(result.tagged, possible_reasons(rules))
-    report = report_frame(landing.spark, report_rows(metrics, d))
+    report = report_frame(raw.sparkSession, report_rows(metrics, d))
     if dry_run:
         return report
-
     layout = SilverLayout(root, dataset, version)
     write_table(result.clean, layout.silver, ("run_date",))
     write_run_directory(result.quarantine, layout.quarantine, d)
@@ -135,6 +152,26 @@ def run_silver(
     return report
 
 
+def run_silver_csv(
+    spark,
+    bronze_root: str,
+    root: str,
+    dataset: str = "vehicles",
+    version: str = "v1",
+    run_date: str | None = None,
+    variant: str = "full",
+    year: int | None = None,
+    dry_run: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The same job reading real CSV exports from ``<bronze_root>/<dataset>/<variant>``."""
+    if (dataset, version) not in PRESETS:
+        raise ValueError(f"No silver job for silver/{dataset}/{version}")
+    d = check_run_date(run_date)
+    path = latest_csv(spark, f"{bronze_root.rstrip('/')}/{dataset}/{variant}")
+    return publish_run(read_csv_strings(spark, path, multi_line), root, dataset, version, d, year, dry_run)
+
+
 def dispatch(
     landing: Landing,
     root: str,
