@@ -25,15 +25,23 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: fl
 
     The sample only picks which keys get the broadcast path; every row is
     still joined. At most ``1/share`` keys can qualify, so the list is small.
+    One job: a rollup gives the sampled count of every key plus the
+    sample's total, and a distributed top-k keeps only the largest counts.
     """
-    sample = df.select(key).sample(fraction=fraction, seed=seed)
-    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = sample.count()
-    if total == 0:
-        return []
     limit = int(1 / share) + 1
-    rows = counts.where(F.col("count") >= share * total).orderBy(F.col("count").desc()).limit(limit).collect()
-    return [r[0] for r in rows]
+    rows = (
+        df.select(key)
+        .sample(fraction=fraction, seed=seed)
+        .rollup(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
+        .orderBy(F.col("g").desc(), F.col("n").desc())
+        .limit(limit + 2)
+        .collect()
+    )
+    if not rows or rows[0].g != 1:
+        return []
+    total = rows[0].n
+    return [r[0] for r in rows[1:] if r[0] is not None and r.n >= share * total][:limit]
 
 
 def skew_safe_left_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: list | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -27,15 +27,14 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Values holding at least ``share`` of all rows (NULL and '' count in the total).
 
     Counts are combined map-side per value, so only one row per distinct value
-    crosses the shuffle, and the total comes from the same aggregate.
+    crosses the shuffle; the total is one global count, used as a literal
+    threshold so no task ever gathers all values.
     """
+    total = df.count()
     per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (
-        per_value.withColumn("total", total)
-        .where(F.col(column).isNotNull() & (F.col(column) != "") & (F.col("n") >= F.lit(share) * F.col("total")))
-        .select(column, F.col("n").cast("bigint").alias("est_lines"))
-    )
+    return per_value.where(
+        F.col(column).isNotNull() & (F.col(column) != "") & (F.col("n") >= F.lit(share * total))
+    ).select(column, F.col("n").cast("bigint").alias("est_lines"))
 
 
 def wilson_interval(successes: int, trials: int, z: float = 1.959963984540054) -> tuple[float, float, float]:

@@ -192,7 +192,8 @@ def driver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = lines.groupBy(norm("DRIVER_SEX").alias("driver_sex"), norm("DRIVER_LICENSE_STATUS").alias("license_status")).agg(
         F.count(F.lit(1)).alias("vehicles")
     )
-    return counts.withColumn("share", F.col("vehicles") / F.sum("vehicles").over(Window.partitionBy()))
+    total = lines.count()
+    return counts.withColumn("share", F.col("vehicles") / F.lit(total) if total else F.lit(None).cast("double"))
 
 
 def contributing_factor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
