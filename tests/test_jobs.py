@@ -162,3 +162,13 @@ def test_current_vehicles_merge_matches_definition(spark, small_tables):
     for f in vehicle_merge_order(landing):
         merge_vehicle_file(table, landing, f.file_id)
     assert sorted(tuple(r) for r in current_vehicles(table).collect()) == got
+
+
+def test_run_scan_is_pruned_to_one_file_and_the_contract_columns(landing):
+    from sievework.plans.silver import quality_latest
+
+    plan = quality_latest(landing).tagged._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(file_id,1004)" in plan
+    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert "VEHICLE_MODEL" not in read_schema and "VEHICLE_YEAR" in read_schema
+    assert "Python" not in plan
