@@ -103,6 +103,16 @@ class Landing:
         return checked.select(*position, *fields)
 
 
+def map_line_tokens(lines: DataFrame) -> DataFrame:
+    """Lines with the missing-value tokens mapped to NULL in every field column.
+
+    This is what the all-text reader does for each file; the position
+    columns and the raw surplus text are kept as they are.
+    """
+    keep = set(POSITION_COLUMNS) | {SURPLUS_COLUMN}
+    return lines.select(*[F.col(c) if c in keep else map_null_tokens(F.col(c)).alias(c) for c in lines.columns])
+
+
 def csv_candidates(files: DataFrame) -> DataFrame:
     return files.where(is_csv_candidate("file_name"))
 
