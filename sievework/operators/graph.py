@@ -6,6 +6,10 @@ shortens long chains quickly. Labels only ever decrease and stay inside their
 component, so at the fixed point every vertex carries its component's
 smallest id. Each round's labels are checkpointed to the session's shared
 checkpoint folder, which cuts the lineage and survives lost executors.
+
+A vertex with a huge degree, or a label shared by a huge component, would
+send all of its rows to one task in a plain join; every join here is a
+lookup of a unique-per-key side, taken through the skew-safe path.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievework.operators.joins import hot_keys, skew_safe_left_lookup
 from sievework.session import checkpoint_base
 
 
@@ -33,12 +38,19 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         ids = ids.unionByName(vertices.select("id").where(F.col("id").isNotNull()))
     labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint()
     e = e.checkpoint()
+    hubs_a, hubs_b = hot_keys(e, "a"), hot_keys(e, "b")
     for _ in range(max_rounds):
-        to_b = e.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label")
-        to_a = e.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        lowered = labels.unionByName(to_b).unionByName(to_a).groupBy("id").agg(F.min("label").alias("label"))
+        to_b = skew_safe_left_lookup(e, labels.withColumnRenamed("id", "a"), "a", hubs_a).select(F.col("b").alias("id"), "label")
+        to_a = skew_safe_left_lookup(e, labels.withColumnRenamed("id", "b"), "b", hubs_b).select(F.col("a").alias("id"), "label")
+        lowered = (
+            labels.unionByName(to_b.where(F.col("label").isNotNull()))
+            .unionByName(to_a.where(F.col("label").isNotNull()))
+            .groupBy("id")
+            .agg(F.min("label").alias("label"))
+            .checkpoint()
+        )
         hop = lowered.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        jumped = lowered.join(hop, "label", "left").select(
+        jumped = skew_safe_left_lookup(lowered, hop, "label").select(
             "id", F.least("label", F.coalesce("next", "label")).alias("label")
         )
         new = jumped.checkpoint()
