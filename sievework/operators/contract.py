@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievework.functions.text import coerce_integer, normalize_time, parse_crash_date, trim_whitespace
+from sievework.functions.text import coerce_integer, map_null_tokens, normalize_time, parse_crash_date, trim_whitespace
 
 TEXT, INTEGER, DATE, TIME = "text", "integer", "date", "time"
 
@@ -74,14 +74,20 @@ def select_rename(df: DataFrame, contract: Contract, keep: tuple[str, ...] = ())
     return df.select(*[F.col(c) for c in keep], *[F.col(f.source).alias(f.target) for f in contract.fields])
 
 
-def apply_contract(df: DataFrame, contract: Contract, keep: tuple[str, ...] = ()) -> DataFrame:
+def apply_contract(df: DataFrame, contract: Contract, keep: tuple[str, ...] = (), map_tokens: bool = False) -> DataFrame:
     """Check, project, rename, trim and type a raw all-text frame.
 
     ``keep`` names extra columns (such as ``file_id`` and ``line_no``) that
-    pass through untouched ahead of the contract columns.
+    pass through untouched ahead of the contract columns. ``map_tokens``
+    maps the missing-value tokens of the contract columns first, for lines
+    taken straight from a line table rather than through the file reader.
     """
     require_columns(df, contract.required)
-    typed = [typed_value(f.kind, F.col(f.source)).alias(f.target) for f in contract.fields]
+
+    def source(name: str) -> Column:
+        return map_null_tokens(F.col(name)) if map_tokens else F.col(name)
+
+    typed = [typed_value(f.kind, source(f.source)).alias(f.target) for f in contract.fields]
     return df.select(*[F.col(c) for c in keep], *typed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievework.operators.contract import Contract
-from sievework.sources.landing import SURPLUS_COLUMN, Landing, is_csv_candidate, map_line_tokens
+from sievework.sources.landing import SURPLUS_COLUMN, Landing, is_csv_candidate
 
 
 def line_stats(lines: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def accepted_files(landing: Landing, contract: Contract, variants: tuple[str, ..
 
 
 def lines_of(landing: Landing, dataset: str, file_ids: list[int]) -> DataFrame:
-    """Lines of the given files as the all-text reader gives them (null tokens mapped).
+    """Raw lines of the given files; the id list reaches the Parquet scan as a filter.
 
-    The id list reaches the Parquet scan as a filter.
+    Fields still carry the missing-value tokens: type them with
+    ``apply_contract(..., map_tokens=True)`` or clean them with ``clean_text``.
     """
-    chosen = landing.lines(dataset).where(F.col("file_id").isin(*file_ids) if file_ids else F.lit(False))
-    return map_line_tokens(chosen)
+    return landing.lines(dataset).where(F.col("file_id").isin(*file_ids) if file_ids else F.lit(False))

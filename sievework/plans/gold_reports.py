@@ -398,7 +398,7 @@ def daily_full_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = fulls[-1]
     dailies = [f for f in accepted_files(landing, VEHICLES, ("daily",)) if f.modified_at < newest.modified_at]
     full_ids = typed_file(landing, VEHICLES, newest.file_id).select("unique_id").where(F.col("unique_id").isNotNull()).distinct()
-    daily = apply_contract(lines_of(landing, "vehicles", [f.file_id for f in dailies]), VEHICLES, keep=("file_id",))
+    daily = apply_contract(lines_of(landing, "vehicles", [f.file_id for f in dailies]), VEHICLES, keep=("file_id",), map_tokens=True)
     per_id = daily.where(F.col("unique_id").isNotNull()).groupBy("file_id", "unique_id").agg(F.count(F.lit(1)).alias("lines"))
     return per_id.join(full_ids, "unique_id", "left_anti").select("file_id", "unique_id", "lines")
 

@@ -84,7 +84,7 @@ def vehicle_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = Landing.load(spark, tables_dir)
     files = accepted_files(landing, VEHICLES)
     lines = lines_of(landing, "vehicles", [f.file_id for f in files])
-    typed = apply_contract(lines, VEHICLES, keep=("file_id", "line_no")).select("file_id", "line_no", "unique_id")
+    typed = apply_contract(lines, VEHICLES, keep=("file_id", "line_no"), map_tokens=True).select("file_id", "line_no", "unique_id")
     tokens = lines.select("file_id", "line_no", clean_text("VEHICLE_ID").alias("token"))
     rows = typed.join(tokens, ["file_id", "line_no"]).where(F.col("unique_id").isNotNull()).checkpoint()
     pairs = rows.where(F.col("token").isNotNull() & (F.col("token") != "")).select("token", "unique_id").distinct()

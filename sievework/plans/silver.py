@@ -201,9 +201,10 @@ def file_quality(
 ) -> DataFrame:
     """Type and tag the lines of many accepted files in one pass.
 
-    ``lines`` must hold only files whose header carries every contract name
-    with exact case, so the contract columns bind directly. ``run_date`` may
+    ``lines`` are raw line-table rows of files whose header carries every
+    contract name with exact case, so the contract columns bind directly;
+    their missing-value tokens are mapped here. ``run_date`` may
     be a column (for instance each file's arrival date) listed in ``keep``.
     """
-    typed = apply_contract(lines, contract, keep=keep)
+    typed = apply_contract(lines, contract, keep=keep, map_tokens=True)
     return tag_reasons(typed, rules, run_date, year)

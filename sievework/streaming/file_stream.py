@@ -27,7 +27,7 @@ from sievework.operators.presets import VEHICLE_RULES, VEHICLES
 from sievework.operators.quality import route_clean, route_quarantine, tag_reasons
 from sievework.operators.validation import rejection_reasons, validate
 from sievework.sinks.versioned import VersionedTable
-from sievework.sources.landing import map_line_tokens, with_file_run_date
+from sievework.sources.landing import with_file_run_date
 
 ROUTED_COLUMNS = ["file_id", *VEHICLES.targets, "dq_reasons", "route"]
 
@@ -116,8 +116,8 @@ def route_file_batch(files: DataFrame, layout: StreamLayout, year: int = 2026):
         rejected = verdicts.where(~F.col("accepted")).select("file_id", "file_name", rejection_reasons().alias("reasons"))
         rejected.write.mode("overwrite").parquet(_batch_dir(layout.rejected, batch_id))
         ok = verdicts.where(F.col("accepted")).select("file_id")
-        lines = with_file_run_date(map_line_tokens(batch.join(F.broadcast(ok), "file_id")), files, "file_day")
-        typed = apply_contract(lines, VEHICLES, keep=("file_id", "line_no", "file_day"))
+        lines = with_file_run_date(batch.join(F.broadcast(ok), "file_id"), files, "file_day")
+        typed = apply_contract(lines, VEHICLES, keep=("file_id", "line_no", "file_day"), map_tokens=True)
         tagged = tag_reasons(typed, VEHICLE_RULES, F.col("file_day"), year).drop("file_day").persist()
         tagged.select(*ROUTED_COLUMNS).write.mode("overwrite").parquet(_batch_dir(layout.routed, batch_id))
         route_clean(tagged).drop("file_id", "line_no").write.mode("overwrite").partitionBy("run_date").parquet(
@@ -192,7 +192,7 @@ def first_arrival_batch(files: DataFrame, state: VersionedTable):
         listing = files.join(F.broadcast(arrived), "file_id")
         ok = validate(listing, batch, VEHICLES).where(F.col("accepted")).select("file_id")
         order = files.select("file_id", F.struct(F.col("modified_at").alias("t"), F.col("file_name").alias("n")).alias("arrival"))
-        typed = apply_contract(map_line_tokens(batch.join(F.broadcast(ok), "file_id")), VEHICLES, keep=("file_id", "line_no"))
+        typed = apply_contract(batch.join(F.broadcast(ok), "file_id"), VEHICLES, keep=("file_id", "line_no"), map_tokens=True)
         rows = typed.where(F.col("unique_id").isNotNull()).join(F.broadcast(order), "file_id")
         rest = [c for c in DEDUP_SCHEMA.fieldNames() if c != "unique_id"]
         merged = (
