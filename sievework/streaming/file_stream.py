@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from sievework.functions.text import parse_crash_date
+from sievework.functions.text import parse_crash_date, utc_date
 from sievework.operators.contract import apply_contract
 from sievework.operators.metrics import metrics_summary_by
 from sievework.operators.presets import VEHICLE_RULES, VEHICLES
 from sievework.operators.quality import route_clean, route_quarantine, tag_reasons
 from sievework.operators.validation import rejection_reasons, validate
 from sievework.sinks.versioned import VersionedTable
-from sievework.sources.landing import with_file_run_date
 
 ROUTED_COLUMNS = ["file_id", *VEHICLES.targets, "dq_reasons", "route"]
 
@@ -99,6 +98,21 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*schema.fieldNames())
 
 
+def batch_verdicts(files: DataFrame, batch: DataFrame) -> list:
+    """Validation rows of the files that arrived in a batch (one small job)."""
+    cols = ["file_id", "file_name", "accepted", "is_csv", "missing_columns", "surplus_lines", "lines", "modified_at"]
+    day = F.date_format(utc_date("modified_at"), "yyyy-MM-dd").alias("day")
+    return validate(files, batch, VEHICLES).where(F.col("lines") > 0).select(*cols, day).collect()
+
+
+def _per_file(rows: list, value, dtype: str) -> F.Column:
+    """A column giving each listed file's value, chosen by file id."""
+    out = None
+    for r in rows:
+        out = (F.when if out is None else out.when)(F.col("file_id") == F.lit(r.file_id), F.lit(value(r)))
+    return (out if out is not None else F.lit(None)).cast(dtype)
+
+
 def route_file_batch(files: DataFrame, layout: StreamLayout, year: int = 2026):
     """Batch handler: validate each arrived file, then type, tag and route its rows.
 
@@ -108,16 +122,21 @@ def route_file_batch(files: DataFrame, layout: StreamLayout, year: int = 2026):
     and every routed row to the routed table. Discards are never written to
     the silver sinks.
     """
+    spark = files.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("file_id").distinct()
-        listing = files.join(F.broadcast(arrived), "file_id")
-        verdicts = validate(listing, batch, VEHICLES).persist()
-        rejected = verdicts.where(~F.col("accepted")).select("file_id", "file_name", rejection_reasons().alias("reasons"))
-        rejected.write.mode("overwrite").parquet(_batch_dir(layout.rejected, batch_id))
-        ok = verdicts.where(F.col("accepted")).select("file_id")
-        lines = with_file_run_date(batch.join(F.broadcast(ok), "file_id"), files, "file_day")
-        typed = apply_contract(lines, VEHICLES, keep=("file_id", "line_no", "file_day"), map_tokens=True)
+        verdicts = batch_verdicts(files, batch)
+        schema = "file_id bigint, file_name string, is_csv boolean, missing_columns array<string>, surplus_lines bigint"
+        rejected = spark.createDataFrame(
+            [(r.file_id, r.file_name, r.is_csv, r.missing_columns, r.surplus_lines) for r in verdicts if not r.accepted], schema
+        )
+        rejected.select("file_id", "file_name", rejection_reasons().alias("reasons")).coalesce(1).write.mode("overwrite").parquet(
+            _batch_dir(layout.rejected, batch_id)
+        )
+        ok = [r for r in verdicts if r.accepted]
+        day = _per_file(ok, lambda r: r.day, "string")
+        lines = batch.where(F.col("file_id").isin(*[r.file_id for r in ok]) if ok else F.lit(False))
+        typed = apply_contract(lines.withColumn("file_day", day), VEHICLES, keep=("file_id", "line_no", "file_day"), map_tokens=True)
         tagged = tag_reasons(typed, VEHICLE_RULES, F.col("file_day"), year).drop("file_day").persist()
         tagged.select(*ROUTED_COLUMNS).write.mode("overwrite").parquet(_batch_dir(layout.routed, batch_id))
         route_clean(tagged).drop("file_id", "line_no").write.mode("overwrite").partitionBy("run_date").parquet(
@@ -127,7 +146,6 @@ def route_file_batch(files: DataFrame, layout: StreamLayout, year: int = 2026):
             _batch_dir(layout.quarantine, batch_id)
         )
         tagged.unpersist()
-        verdicts.unpersist()
 
     return handle
 
@@ -188,12 +206,17 @@ def first_arrival_batch(files: DataFrame, state: VersionedTable):
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("file_id").distinct()
-        listing = files.join(F.broadcast(arrived), "file_id")
-        ok = validate(listing, batch, VEHICLES).where(F.col("accepted")).select("file_id")
-        order = files.select("file_id", F.struct(F.col("modified_at").alias("t"), F.col("file_name").alias("n")).alias("arrival"))
-        typed = apply_contract(batch.join(F.broadcast(ok), "file_id"), VEHICLES, keep=("file_id", "line_no"), map_tokens=True)
-        rows = typed.where(F.col("unique_id").isNotNull()).join(F.broadcast(order), "file_id")
+        ok = [r for r in batch_verdicts(files, batch) if r.accepted]
+        arrival = _per_file(ok, lambda r: r.modified_at, "timestamp")
+        name = _per_file(ok, lambda r: r.file_name, "string")
+        lines = batch.where(F.col("file_id").isin(*[r.file_id for r in ok]) if ok else F.lit(False))
+        typed = apply_contract(
+            lines.withColumn("arrival", F.struct(arrival.alias("t"), name.alias("n"))),
+            VEHICLES,
+            keep=("file_id", "line_no", "arrival"),
+            map_tokens=True,
+        )
+        rows = typed.where(F.col("unique_id").isNotNull())
         rest = [c for c in DEDUP_SCHEMA.fieldNames() if c != "unique_id"]
         merged = (
             state.read()
