@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sievework.operators.presets import VEHICLES
 from sievework.plans.incremental import load_daily_increment

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sievework.operators.metrics import metrics_by_reason, metrics_summary
 from sievework.operators.presets import VEHICLE_RULES
