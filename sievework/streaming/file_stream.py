@@ -26,7 +26,6 @@ from sievework.operators.metrics import metrics_summary_by
 from sievework.operators.presets import VEHICLE_RULES, VEHICLES
 from sievework.operators.quality import route_clean, route_quarantine, tag_reasons
 from sievework.operators.validation import rejection_reasons, validate
-from sievework.sinks.versioned import VersionedTable
 
 ROUTED_COLUMNS = ["file_id", *VEHICLES.targets, "dq_reasons", "route"]
 
@@ -197,41 +196,49 @@ DEDUP_SCHEMA = T.StructType(
 )
 
 
-def first_arrival_batch(files: DataFrame, state: VersionedTable):
-    """Batch handler: keep, per unique_id, its first row in arrival order.
+def run_first_arrival_stream(
+    spark: SparkSession, landing_dir: str, schema: T.StructType, accepted: DataFrame, layout: StreamLayout, checkpoint: str
+) -> None:
+    """Keep, per unique_id, its first row in arrival order, in Spark's state store.
 
-    Arrival order is the file's (modification time, name), then line number.
-    The state is one row per unique_id, merged with each batch by a keyed
-    minimum, so replaying a batch leaves it unchanged.
+    ``accepted`` lists the accepted files with their arrival order (file
+    modification time and name); arriving lines of other files are dropped by
+    the stream-static join. A streaming aggregation keeps the minimum of
+    (arrival, line number, row) per unique_id in the checkpointed state
+    store, so it survives restarts; each micro-batch writes the ids it
+    updated under its batch id, and the first arrival is the minimum of all
+    updates of an id.
     """
+    order = accepted.select("file_id", F.struct(F.col("modified_at").alias("t"), F.col("file_name").alias("n")).alias("arrival"))
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    typed = apply_contract(lines.join(F.broadcast(order), "file_id"), VEHICLES, keep=("file_id", "line_no", "arrival"), map_tokens=True)
+    rest = [c for c in DEDUP_SCHEMA.fieldNames() if c != "unique_id"]
+    firsts = (
+        typed.where(F.col("unique_id").isNotNull())
+        .groupBy("unique_id")
+        .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_v"))
+        .select("unique_id", "_v.*")
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = [r for r in batch_verdicts(files, batch) if r.accepted]
-        arrival = _per_file(ok, lambda r: r.modified_at, "timestamp")
-        name = _per_file(ok, lambda r: r.file_name, "string")
-        lines = batch.where(F.col("file_id").isin(*[r.file_id for r in ok]) if ok else F.lit(False))
-        typed = apply_contract(
-            lines.withColumn("arrival", F.struct(arrival.alias("t"), name.alias("n"))),
-            VEHICLES,
-            keep=("file_id", "line_no", "arrival"),
-            map_tokens=True,
-        )
-        rows = typed.where(F.col("unique_id").isNotNull())
-        rest = [c for c in DEDUP_SCHEMA.fieldNames() if c != "unique_id"]
-        merged = (
-            state.read()
-            .unionByName(rows.select(*DEDUP_SCHEMA.fieldNames()))
-            .groupBy("unique_id")
-            .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_v"))
-            .select("unique_id", "_v.*")
-        )
-        state.commit(merged, f"batch {batch_id}")
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_dir(layout.dedup_state, batch_id))
 
-    return handle
+    query = (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(write_updates)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
-def first_arrivals(state: VersionedTable) -> DataFrame:
-    return state.read().select("unique_id", "file_id", "line_no", *VEHICLES.targets[1:])
+def first_arrivals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The first arrival of every unique_id, from the updates the stream wrote."""
+    updates = read_batches(spark, layout.dedup_state, DEDUP_SCHEMA)
+    rest = [c for c in DEDUP_SCHEMA.fieldNames() if c != "unique_id"]
+    best = updates.groupBy("unique_id").agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_v")).select("unique_id", "_v.*")
+    return best.select("unique_id", "file_id", "line_no", *VEHICLES.targets[1:])
 
 
 COUNT_SCHEMA = T.StructType(
