@@ -66,13 +66,40 @@ def fit_median_backoff(train: DataFrame, levels: list[tuple[str, ...]], target:
     return BackoffModel(tables, overall, target)
 
 
-def fit_mode_backoff(train: DataFrame, levels: list[tuple[str, ...]], target: str) -> BackoffModel:
-    """Most frequent ``target`` per feature group (ties to the smallest value)."""
+def fit_mode_backoff(train: DataFrame, levels: list[tuple[str, ...]], target: str, min_rows: int = 20) -> BackoffModel:
+    """Most frequent ``target`` per feature group (ties to the smallest value).
+
+    Groups with fewer than ``min_rows`` training rows are left to the next
+    level, so thin groups do not override the broader statistics.
+    """
     tables = []
     for keys in levels:
-        counts = train.groupBy(*keys, target).agg(F.count(F.lit(1)).alias("_n"))
+        counts = train.where(_all_present(keys)).groupBy(*keys, target).agg(F.count(F.lit(1)).alias("_n"))
         order = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col(target).asc())
-        t = counts.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r", "_n")
+        size = F.sum("_n").over(Window.partitionBy(*keys))
+        t = (
+            counts.withColumn("_r", F.row_number().over(order))
+            .withColumn("_size", size)
+            .where((F.col("_r") == 1) & (F.col("_size") >= min_rows))
+            .drop("_r", "_n", "_size")
+        )
         tables.append((keys, t))
     top = train.groupBy(target).count().orderBy(F.col("count").desc(), F.col(target).asc()).limit(1).collect()
     return BackoffModel(tables, top[0][0] if top else None, target)
+
+
+def accuracy(model: BackoffModel, rows: DataFrame, truth: str) -> float:
+    scored = model.predict(rows, "_pred")
+    value = scored.agg(F.avg((F.col("_pred") == F.col(truth)).cast("double"))).collect()[0][0]
+    return float(value) if value is not None else 0.0
+
+
+def select_mode_backoff(train: DataFrame, validation: DataFrame, chains: list[list[tuple[str, ...]]], target: str) -> BackoffModel:
+    """The back-off chain (the empty chain is the overall mode) best on validation rows."""
+    best, best_acc = None, -1.0
+    for chain in chains:
+        model = fit_mode_backoff(train, chain, target)
+        acc = accuracy(model, validation, target)
+        if acc > best_acc:
+            best, best_acc = model, acc
+    return best

@@ -14,7 +14,7 @@ from sievework.functions.text import clean_text, spelling_key, trim_whitespace
 from sievework.operators.contract import apply_contract
 from sievework.operators.graph import connected_components
 from sievework.operators.joins import skew_safe_left_lookup
-from sievework.operators.learn import fit_median_backoff, fit_mode_backoff, holdout_flag
+from sievework.operators.learn import fit_median_backoff, fit_mode_backoff, holdout_flag, select_mode_backoff
 from sievework.operators.presets import VEHICLES
 from sievework.operators.sketches import approx_quantiles, heavy_hitters, sampled_rates
 from sievework.operators.validation import accepted_files, lines_of
@@ -177,14 +177,19 @@ def predict_vehicle_types(landing: Landing, seed: int = 2026) -> tuple[DataFrame
 
     The canonical type is the type's letters and digits in upper case, so
     spellings that differ only in case, spacing or punctuation agree. Trains
-    a most-frequent-type back-off (model, then make) on 90% of the lines with
-    a known type and reports held-out accuracy against the overall mode.
+    a most-frequent-type back-off on 90% of the lines with a known type,
+    choosing between make-and-model, model and make groups and the overall
+    mode on a validation slice of the training lines, and reports held-out
+    accuracy against the overall mode.
     """
     lines = _feature_lines(landing).checkpoint()
     t = F.col("type_key")
     known = t.isNotNull() & (t != "") & ~t.isin(*UNKNOWN_TYPES)
-    labelled = lines.where(known).withColumn("_held", holdout_flag(seed))
-    model = fit_mode_backoff(labelled.where(~F.col("_held")), [("make_key", "model_key"), ("model_key",), ("make_key",)], "type_key")
+    labelled = lines.where(known).withColumn("_held", holdout_flag(seed)).withColumn("_val", holdout_flag(seed + 1))
+    train = labelled.where(~F.col("_held") & ~F.col("_val"))
+    chains = [[("make_key", "model_key"), ("model_key",), ("make_key",)], [("model_key",), ("make_key",)], [("make_key",)], []]
+    chosen = select_mode_backoff(train, labelled.where(~F.col("_held") & F.col("_val")), chains, "type_key")
+    model = fit_mode_backoff(labelled.where(~F.col("_held")), [keys for keys, _ in chosen.levels], "type_key")
     held = model.predict(labelled.where(F.col("_held")), "predicted_type")
     acc = held.agg(
         F.avg((F.col("predicted_type") == t).cast("double")).alias("model_accuracy"),

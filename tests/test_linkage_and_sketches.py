@@ -181,3 +181,24 @@ def test_whitespace_audit_matches_python_strip(spark, small_tables):
             if any(ord(ch) > 0x7F for ch in removed):
                 want[c][1] += 1
     assert got == {c: tuple(x) for c, x in want.items()}
+
+
+def test_type_prediction_beats_the_overall_mode(spark, tables):
+    from sievework.plans.linkage_reports import predict_vehicle_types
+
+    out, acc = predict_vehicle_types(Landing.load(spark, tables))
+    assert acc["model_accuracy"] >= acc["baseline_accuracy"]
+    assert out.where(F.col("predicted_type").isNull()).count() == 0
+
+
+def test_skew_split_join_equals_plain_join_on_the_data(spark, tables):
+    from sievework.operators.joins import skew_safe_left_lookup
+    from sievework.plans.gold_reports import crash_lookup
+
+    landing = Landing.load(spark, tables)
+    clean = quality_latest(landing).clean.drop("run_date")
+    crashes = crash_lookup(landing).select("collision_id", "crash_date", "borough")
+    hot = [r[0] for r in clean.groupBy("collision_id").count().orderBy(F.col("count").desc()).limit(3).collect()]
+    split = skew_safe_left_lookup(clean, crashes, "collision_id", hot)
+    plain = clean.join(crashes, "collision_id", "left")
+    assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
