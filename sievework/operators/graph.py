@@ -1,15 +1,16 @@
-"""Connected components over an edge list, as iterated DataFrame joins.
-
-Each round lowers every vertex's label to the smallest label among itself and
-its neighbours, then follows each label one step (pointer jumping), which
-shortens long chains quickly. Labels only ever decrease and stay inside their
-component, so at the fixed point every vertex carries its component's
-smallest id. Each round's labels are checkpointed to the session's shared
-checkpoint folder, which cuts the lineage and survives lost executors.
-
-A vertex with a huge degree, or a label shared by a huge component, would
-send all of its rows to one task in a plain join; every join here is a
-lookup of a unique-per-key side, taken through the skew-safe path.
+"""Connected components over an edge list, as alternating star contractions.
+
+Every round turns each vertex's edges towards its smallest neighbour, first
+those that lead to larger vertices and then those that lead to smaller ones
+(the large-star and small-star steps of Kiveris et al., 2014). Both keep the
+components as they are, and the edges end as one star around the smallest
+vertex of each component. The number of rounds grows with the logarithm of a
+component's size, so no bound on it is needed.
+
+Each round's edges are checkpointed to the session's shared checkpoint folder,
+which cuts the lineage and survives lost executors. Minima combine before the
+shuffle, and the lookups are joins that adaptive execution can split when one
+vertex has a large share of the edges.
 """
 
 from __future__ import annotations
@@ -17,45 +18,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievework.operators.joins import hot_keys, skew_safe_left_lookup
 from sievework.session import checkpoint_base
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
+def _turned(edges: DataFrame) -> DataFrame:
+    """One round: edges ``(low, high)`` of the same components, closer to stars."""
+    both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
+    nearest = both.groupBy("low").agg(F.min("high").alias("best"))
+    large = edges.join(nearest, "low").select(F.least("low", "best").alias("low"), "high").distinct()
+    smallest = large.groupBy("high").agg(F.min("low").alias("best"))
+    small = large.join(smallest, "high")
+    moved = small.where("low != best").select(F.col("best").alias("low"), F.col("low").alias("high"))
+    return moved.unionByName(smallest.select(F.col("best").alias("low"), "high")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(20,0)"))).first())
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Component label (smallest vertex id) for every vertex.
 
     ``edges`` has columns ``src`` and ``dst``; ``vertices`` (optional) has a
     column ``id`` and adds isolated vertices. Returns columns ``id, label``.
+    Edges with a null end are ignored; a loop only names its vertex.
     """
     checkpoint_base(edges.sparkSession)
-    e = (
-        edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
+    known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    stars = (
+        known.select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).distinct().checkpoint()
     )
-    ids = e.select(F.col("a").alias("id")).unionByName(e.select(F.col("b").alias("id")))
+    loops = stars.where("low = high").select(F.col("low").alias("id"))
+    stars = stars.where("low != high")
+    before = _fingerprint(stars)
+    while before[0]:
+        stars = _turned(stars).checkpoint()
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    labels = stars.select(F.col("high").alias("id"), F.col("low").alias("label"))
+    roots = stars.select(F.col("low").alias("id")).unionByName(loops)
     if vertices is not None:
-        ids = ids.unionByName(vertices.select("id").where(F.col("id").isNotNull()))
-    labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint()
-    e = e.checkpoint()
-    hubs_a, hubs_b = hot_keys(e, "a"), hot_keys(e, "b")
-    for _ in range(max_rounds):
-        to_b = skew_safe_left_lookup(e, labels.withColumnRenamed("id", "a"), "a", hubs_a).select(F.col("b").alias("id"), "label")
-        to_a = skew_safe_left_lookup(e, labels.withColumnRenamed("id", "b"), "b", hubs_b).select(F.col("a").alias("id"), "label")
-        lowered = (
-            labels.unionByName(to_b.where(F.col("label").isNotNull()))
-            .unionByName(to_a.where(F.col("label").isNotNull()))
-            .groupBy("id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        hop = lowered.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        jumped = skew_safe_left_lookup(lowered, hop, "label").select(
-            "id", F.least("label", F.coalesce("next", "label")).alias("label")
-        )
-        new = jumped.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        roots = roots.unionByName(vertices.select("id").where(F.col("id").isNotNull()))
+    alone = roots.distinct().join(labels, "id", "left_anti")
+    return labels.unionByName(alone.select("id", F.col("id").alias("label")))

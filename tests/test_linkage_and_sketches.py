@@ -1,3 +1,4 @@
+import random
 import math
 
 from pyspark.sql import functions as F
@@ -83,6 +84,14 @@ def test_connected_components_on_a_long_chain(spark):
     assert all(labels[i] == 0 for i in range(n + 1)) and labels[1001] == 1000
 
 
+def test_connected_components_on_a_shuffled_chain(spark):
+    ids = list(range(2000))
+    random.Random(7).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src bigint, dst bigint")
+    labels = connected_components(edges).collect()
+    assert len(labels) == 2000 and {r.label for r in labels} == {0}
+
+
 def test_record_linkage_matches_union_find(spark, small_tables):
     got = {(r.file_id, r.line_no): r.entity_id for r in linkage_reports.vehicle_record_linkage(spark, small_tables).collect()}
     from sievework.functions.text import clean_text
