@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievework.llm import exact_dedup, mixing, url_filter
+from sievework.llm import exact_dedup, jaccard_join, mixing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,3 +25,13 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the copy that stays, the size of its group and the hash of its normalised text."""
     return exact_dedup.duplicate_report(_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of each document, linked by a Jaccard similarity of 0.85 over four-word shingles."""
+    return jaccard_join.similar_groups(_table(spark, tables, "documents"), size=4, percent=85)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The measures of every document and whether the quality rules keep it."""
+    return quality_rules.quality_report(_table(spark, tables, "documents"))
