@@ -44,6 +44,8 @@ COUNT_BLOCK, COUNT_LEAST = 1 << 22, 3
 BLOCK = 1000
 #: Bits of the filter that picks texts to be read again (1 MB); an exact join follows it.
 FILTER_BITS = 1 << 23
+#: Bits of a set's sketch, 64 in each number.
+SKETCH_BITS = 1024
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,6 +81,16 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.concatenate([rare, mix(often[:-1] * _GOLD + mix(often[1:]))])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of SKETCH_BITS cells is odd, as 64-bit numbers.
+
+    Where two sketches differ, so do the sets: the bits that differ are no more than the shingles that
+    only one of both has.
+    """
+    cells = (mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
 def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """The shingles that occur in many texts, most frequent first up to MAX_FREQUENT, then sorted."""
 
@@ -105,22 +117,24 @@ def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, n_shingles, set_id, signatures`` of each document; equal sets have equal ``set_id``."""
+    """``id, n_shingles, set_id, signatures, sketch`` of each document; equal sets have equal ``set_id``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, found = [], [], []
+            sizes, names, found, sketches = [], [], [], [np.zeros(0, np.int64)]
             for s in shingle_sets(batch.column(1), size):
                 sizes.append(len(s))
                 names.append(np.array([mix(s).sum(), mix(s ^ _GOLD).sum()], np.uint64).tobytes())
                 found.append(signatures(s, shared.value, percent).view(np.int64))
+                sketches.append(sketch(s))
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists], names=columns)
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(np.concatenate(sketches)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists, bits], names=columns)
 
-    columns = ["id", "n_shingles", "set_id", "signatures"]
-    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id binary, signatures array<long>")
+    columns = ["id", "n_shingles", "set_id", "signatures", "sketch"]
+    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id binary, signatures array<long>, sketch array<long>")
 
 
 def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
@@ -177,6 +191,17 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
             label[np.isin(label, joined)] = label[p]
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(low, high)`` that may be similar by the sizes and sketches of their sets."""
+    for side in ("low", "high"):
+        facts = sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        pairs = pairs.join(facts, side)
+    differ = F.aggregate(F.zip_with("sketch_low", "sketch_high", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
+    n, m = F.col("n_low"), F.col("n_high")
+    fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
+    return pairs.filter(fits).select("low", "high")
+
+
 def _block_links(crowds: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Links among the documents of each crowd ``(id, label)``, found block against block."""
     blocks = crowds.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
@@ -204,7 +229,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = stored(_profiles(slim, size, percent, frequent_shingles(slim, "text", size)), "shingle-profiles")
     sets = stored(
-        profiles.filter("id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures")),
+        profiles.filter("id is not null and n_shingles > 0").groupBy("set_id").agg(
+            F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signatures", "sketch")]
+        ),
         "shingle-sets",
     )
     index = sets.select("id", F.explode("signatures").alias("signature"))
@@ -215,7 +242,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     lists = more.filter(F.col("size") <= FREQUENT).groupBy("signature").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct()
     pairs = lists.select("ids", F.posexplode("ids").alias("k", "low")).select("low", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("high"))
-    pairs = stored(buckets.filter("size = 2").select("low", "high").union(pairs).filter("low < high").distinct(), "candidate-pairs")
+    pairs = buckets.filter("size = 2").select("low", "high").union(pairs).filter("low < high").distinct()
+    pairs = stored(_possible(pairs, sets, percent), "candidate-pairs")
     crowds = stored(
         connected_components(more.filter(F.col("size") > FREQUENT).select(F.col("low").alias("src"), F.col("id").alias("dst")).distinct()), "crowds"
     )
@@ -225,8 +253,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     both = pairs.join(shingles.select(F.col("id").alias("low"), F.col("shingles").alias("a")), "low").join(
         shingles.select(F.col("id").alias("high"), F.col("shingles").alias("b")), "high"
     )
-    n, m = F.size("a"), F.size("b")
-    fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (100 * F.col("shared") >= percent * (n + m - F.col("shared")))
+    fits = 100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))
     near = both.withColumn("shared", F.size(F.array_intersect("a", "b"))).filter(fits).select(F.col("low").alias("src"), F.col("high").alias("dst"))
     groups = connected_components(near.union(_block_links(crowds, shingles, percent)))
 
