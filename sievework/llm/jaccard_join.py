@@ -16,13 +16,14 @@ each breaks at most two neighbouring pairs. With those that y has in between,
 at most ``2 * (slack - r) + 1`` pairs break, and the prefix holds one more.
 
 Candidates are then compared exactly. A signature of a few documents gives
-pairs. Documents around signatures of many are compared in blocks, which yield
-only enough links to connect what belongs together, never all pairs.
+pairs. Documents around signatures of many are compared in blocks, first by
+sketches and then by their sets, and a block yields only enough links to
+connect what belongs together, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ FREQUENT = 16
 #: The most frequent shingles that are sent to all tasks (8 MB). Others count as rare, which costs time, not links.
 MAX_FREQUENT = 1 << 20
 #: Shingles counted together, and how often one must occur among them to be reported.
-COUNT_BLOCK, COUNT_LEAST = 1 << 22, 3
+COUNT_BLOCK, COUNT_LEAST = 6 << 20, 2
 #: Documents in one block of a comparison.
 BLOCK = 1000
 #: Bits of the filter that picks texts to be read again (1 MB); an exact join follows it.
@@ -95,9 +96,12 @@ def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """The shingles that occur in many texts, most frequent first up to MAX_FREQUENT, then sorted."""
 
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        values = np.concatenate(found)
+        values.sort()
+        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+        counts = np.diff(np.concatenate([starts, [len(values)]]))
         often = counts >= COUNT_LEAST
-        return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(values[starts[often]].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = [], 0
@@ -160,35 +164,56 @@ def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"id {docs.dtypes[0][1]}, shingles array<long>").join(wanted, "id", "left_semi")
 
 
-def link_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple]:
-    """Links that connect all similar sets of a block, directly or through others.
+def spanning_links(ids: np.ndarray, typical: np.ndarray, near: Callable[[int], np.ndarray]) -> list[tuple]:
+    """Links that connect all items of a block that are near each other, directly or through others.
 
-    Sets are compared with one pivot after another, the most typical first. Once a large part is
-    connected, only the sets outside it still need a turn: every link that is missing has one of them
-    at an end.
+    ``near(p)`` flags the items near item p. Items take turns, the most typical first; an item whose
+    ``typical`` is 0 has none near it. Once a large part
+    is connected, only the items outside it still need a turn: every link that is missing has one of
+    them at an end.
     """
-    sizes = np.array([len(s) for s in sets])
-    _, flat, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    begins = np.cumsum(sizes) - sizes
-    typical = np.add.reduceat(counts[flat], begins) / sizes
-    label, todo, links = np.arange(len(sets)), np.ones(len(sets), bool), []
-    inside = np.zeros(len(counts), np.int32)
+    label, todo, links = np.arange(len(ids)), typical > 0, []
     while True:
-        members = np.bincount(label, minlength=len(sets))
-        left = np.flatnonzero(todo & (label != members.argmax())) if not todo.all() else np.arange(len(sets))
-        if not len(left) or members.max() == len(sets):
+        members = np.bincount(label, minlength=len(ids))
+        left = np.flatnonzero(todo & (label != members.argmax()))
+        if not len(left) or members.max() == len(ids):
             return links
         p = left[typical[left].argmax()]
         todo[p] = False
+        found = np.flatnonzero(near(p) & (label != label[p]))
+        if len(found):
+            joined, one_each = np.unique(label[found], return_index=True)
+            links += [(ids[p], ids[x]) for x in found[one_each]]
+            label[np.isin(label, joined)] = label[p]
+
+
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple]:
+    """Links that connect all similar sets. A set whose shingles many others have is typical."""
+    sizes = np.array([len(s) for s in sets])
+    _, flat, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    begins = np.cumsum(sizes) - sizes
+    inside = np.zeros(len(counts), np.int32)
+
+    def near(p: int) -> np.ndarray:
         mine = flat[begins[p] : begins[p] + sizes[p]]
         inside[mine] = 1
         shared = np.add.reduceat(inside[flat], begins)
         inside[mine] = 0
-        near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[p] - shared)) & (label != label[p]))
-        if len(near):
-            joined, one_each = np.unique(label[near], return_index=True)
-            links += [(ids[p], ids[x]) for x in near[one_each]]
-            label[np.isin(label, joined)] = label[p]
+        return 100 * shared >= percent * (sizes + sizes[p] - shared)
+
+    return spanning_links(ids, np.add.reduceat(counts[flat], begins) / sizes, near)
+
+
+def link_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple]:
+    """Links that connect all sets that may be similar by their sizes and sketches."""
+
+    def near(some: np.ndarray) -> np.ndarray:
+        own = sizes[some][:, None]
+        differ = np.bitwise_count(sketches[some][:, None] ^ sketches).sum(2, dtype=np.int64)
+        return (100 * np.minimum(sizes, own) >= percent * np.maximum(sizes, own)) & ((100 + percent) * differ <= (100 - percent) * (sizes + own))
+
+    neighbours = np.concatenate([near(some).sum(1) for some in np.array_split(np.arange(len(ids)), len(ids) // 32 + 1)]) - 1
+    return spanning_links(ids, neighbours, lambda p: near(np.array([p]))[0])
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -202,20 +227,36 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(fits).select("low", "high")
 
 
-def _block_links(crowds: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links among the documents of each crowd ``(id, label)``, found block against block."""
-    blocks = crowds.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    dealt = crowds.join(blocks, "label").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "id", "label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+def _met_in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """``members`` (``key``, ``id``) dealt into blocks so that any two of a key meet in one ``(key, low, high)``."""
+    blocks = members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = members.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        key, "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
+
+def _crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, label)``: groups of the documents around large signatures, so that similar ones share a group."""
+
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        ids, sets = block["id"].to_numpy(), [np.asarray(s) for s in block["shingles"]]
-        return pd.DataFrame(link_block(ids, sets, percent), columns=["src", "dst"])
+        sketches = np.stack(block["sketch"].to_numpy()).astype(np.int64)
+        return pd.DataFrame(link_sketches(block["id"].to_numpy(), block["n_shingles"].to_numpy(), sketches, percent), columns=["src", "dst"])
+
+    kind = dict(members.dtypes)["id"]
+    met = _met_in_blocks(members, "signature").join(sets.select("id", "n_shingles", "sketch"), "id")
+    return connected_components(met.groupBy("signature", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}"))
+
+
+def _crowd_links(crowds: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the similar documents of each crowd."""
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.asarray(s) for s in block["shingles"]]
+        return pd.DataFrame(link_sets(block["id"].to_numpy(), sets, percent), columns=["src", "dst"])
 
     kind = dict(crowds.dtypes)["id"]
-    return met.join(shingles, "id").groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
+    return _met_in_blocks(crowds, "label").join(shingles, "id").groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -236,17 +277,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     index = sets.select("id", F.explode("signatures").alias("signature"))
     buckets = stored(
-        index.groupBy("signature").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high")).filter("size > 1"), "shared-signatures"
+        index.groupBy("signature").agg(
+            F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("members")
+        ).filter("size > 1"),
+        "shared-signatures",
     )
-    more = stored(index.join(buckets.filter("size > 2").select("signature", "size", "low"), "signature"), "signature-members")
+    # Copies of a text share many signatures: one for each set of members is enough.
+    enough = buckets.filter("size > 2").groupBy("size", "members").agg(F.min("signature").alias("signature")).select("signature", "size")
+    more = stored(index.join(enough, "signature"), "signature-members")
 
     lists = more.filter(F.col("size") <= FREQUENT).groupBy("signature").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct()
     pairs = lists.select("ids", F.posexplode("ids").alias("k", "low")).select("low", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("high"))
     pairs = buckets.filter("size = 2").select("low", "high").union(pairs).filter("low < high").distinct()
     pairs = stored(_possible(pairs, sets, percent), "candidate-pairs")
-    crowds = stored(
-        connected_components(more.filter(F.col("size") > FREQUENT).select(F.col("low").alias("src"), F.col("id").alias("dst")).distinct()), "crowds"
-    )
+    crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id"), sets, percent), "crowds")
 
     wanted = pairs.select(F.col("low").alias("id")).union(pairs.select("high")).union(crowds.select("id")).distinct()
     shingles = stored(_sets_of(slim, size, wanted).dropDuplicates(["id"]), "candidate-sets")
@@ -255,7 +299,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     fits = 100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))
     near = both.withColumn("shared", F.size(F.array_intersect("a", "b"))).filter(fits).select(F.col("low").alias("src"), F.col("high").alias("dst"))
-    groups = connected_components(near.union(_block_links(crowds, shingles, percent)))
+    groups = connected_components(near.union(_crowd_links(crowds, shingles, percent)))
 
     found = sets.select("set_id", "id").join(groups, "id").select("set_id", "label")
     return profiles.join(found, "set_id", "left").join(sets.select("set_id", F.col("id").alias("first_id")), "set_id", "left").select(
