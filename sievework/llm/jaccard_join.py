@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievework.llm.storage import stored
+from sievework.llm.storage import broadcast_if_small, stored
 from sievework.llm.words import Texts, chunks, mix
 from sievework.operators.graph import connected_components
 
@@ -161,7 +161,7 @@ def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "shingles"])
 
     texts = docs.filter("id is not null").withColumn("cell", cell)
-    return texts.mapInArrow(run, f"id {docs.dtypes[0][1]}, shingles array<long>").join(wanted, "id", "left_semi")
+    return texts.mapInArrow(run, f"id {docs.dtypes[0][1]}, shingles array<long>").join(broadcast_if_small(wanted), "id", "left_semi")
 
 
 def spanning_links(ids: np.ndarray, typical: np.ndarray, near: Callable[[int], np.ndarray]) -> list[tuple]:
@@ -284,7 +284,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     # Copies of a text share many signatures: one for each set of members is enough.
     enough = buckets.filter("size > 2").groupBy("size", "members").agg(F.min("signature").alias("signature")).select("signature", "size")
-    more = stored(index.join(enough, "signature"), "signature-members")
+    more = stored(index.join(broadcast_if_small(stored(enough, "large-signatures")), "signature"), "signature-members")
 
     lists = more.filter(F.col("size") <= FREQUENT).groupBy("signature").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct()
     pairs = lists.select("ids", F.posexplode("ids").alias("k", "low")).select("low", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("high"))
@@ -292,7 +292,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = stored(_possible(pairs, sets, percent), "candidate-pairs")
     crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id"), sets, percent), "crowds")
 
-    wanted = pairs.select(F.col("low").alias("id")).union(pairs.select("high")).union(crowds.select("id")).distinct()
+    wanted = stored(pairs.select(F.col("low").alias("id")).union(pairs.select("high")).union(crowds.select("id")).distinct(), "candidates")
     shingles = stored(_sets_of(slim, size, wanted).dropDuplicates(["id"]), "candidate-sets")
     both = pairs.join(shingles.select(F.col("id").alias("low"), F.col("shingles").alias("a")), "low").join(
         shingles.select(F.col("id").alias("high"), F.col("shingles").alias("b")), "high"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sievework.llm import exact_dedup, jaccard_join, mixing, quality_rules, url_filter
+from sievework.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -35,3 +37,9 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The measures of every document and whether the quality rules keep it."""
     return quality_rules.quality_report(_table(spark, tables, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every piece of every document in sequences of 2048 tokens, with checksums in place of the ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(_table(spark, tables, "documents"), path, end_id=1, with_ids=False)
