@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievework.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, url_filter
+from sievework.llm import exact_dedup, jaccard_join, lattice_score, mixing, packing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -43,3 +43,9 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens, with checksums in place of the ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(_table(spark, tables, "documents"), path, end_id=1, with_ids=False)
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log probability under the subword lattice and under a plain word model."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return lattice_score.score_texts(_table(spark, tables, "documents"), path)
