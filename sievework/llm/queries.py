@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievework.llm import exact_dedup, jaccard_join, lattice_score, mixing, packing, quality_rules, url_filter
+from sievework.llm import exact_dedup, html_text, jaccard_join, lattice_score, license_scan, mixing, packing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -49,3 +49,13 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's log probability under the subword lattice and under a plain word model."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return lattice_score.score_texts(_table(spark, tables, "documents"), path)
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extract_main_text(_table(spark, tables, "pages").select("page_id", "url", "html"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence notices in every document."""
+    return license_scan.scan_licenses(_table(spark, tables, "documents"))
