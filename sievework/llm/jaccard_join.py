@@ -42,7 +42,7 @@ MAX_FREQUENT = 1 << 20
 #: Shingles counted together, and how often one must occur among them to be reported.
 COUNT_BLOCK, COUNT_LEAST = 6 << 20, 2
 #: Documents in one block of a comparison.
-BLOCK = 1000
+BLOCK = 4000
 #: Bits of the filter that picks texts to be read again (1 MB); an exact join follows it.
 FILTER_BITS = 1 << 23
 #: Bits of a set's sketch, 64 in each number.
@@ -240,7 +240,7 @@ def _crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(id, label)``: groups of the documents around large signatures, so that similar ones share a group."""
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.stack(block["sketch"].to_numpy()).astype(np.int64)
+        sketches = np.stack(block["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
         return pd.DataFrame(link_sketches(block["id"].to_numpy(), block["n_shingles"].to_numpy(), sketches, percent), columns=["src", "dst"])
 
     kind = dict(members.dtypes)["id"]
@@ -293,8 +293,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id"), sets, percent), "crowds")
 
     wanted = stored(pairs.select(F.col("low").alias("id")).union(pairs.select("high")).union(crowds.select("id")).distinct(), "candidates")
-    shingles = stored(_sets_of(slim, size, wanted).dropDuplicates(["id"]), "candidate-sets")
-    both = pairs.join(shingles.select(F.col("id").alias("low"), F.col("shingles").alias("a")), "low").join(
+    shingles = stored(_sets_of(slim, size, wanted), "candidate-sets")
+    both = broadcast_if_small(pairs).join(shingles.select(F.col("id").alias("low"), F.col("shingles").alias("a")), "low").join(
         shingles.select(F.col("id").alias("high"), F.col("shingles").alias("b")), "high"
     )
     fits = 100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))
