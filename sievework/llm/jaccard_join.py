@@ -42,7 +42,7 @@ MAX_FREQUENT = 1 << 20
 #: Shingles counted together, and how often one must occur among them to be reported.
 COUNT_BLOCK, COUNT_LEAST = 6 << 20, 2
 #: Documents in one block of a comparison.
-BLOCK = 4000
+BLOCK = 1500
 #: Bits of the filter that picks texts to be read again (1 MB); an exact join follows it.
 FILTER_BITS = 1 << 23
 #: Bits of a set's sketch, 64 in each number.

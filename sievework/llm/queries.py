@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens, with checksums in place of the ids."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack(_table(spark, tables, "documents"), path, end_id=1, with_ids=False)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Iterable
@@ -10,26 +11,40 @@ import numpy as np
 
 #: Words remembered by one Python worker, about 100 MB.
 MEMORY = 400_000
+#: How byte-level BPE files of ranks split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r"\s\s")
 _known: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
-    """A byte-level BPE tokenizer file; its words begin at single spaces, so each can be encoded alone.
+    """A byte-level BPE tokenizer, from a ``.tiktoken`` file of ranks, which is faster, or a ``tokenizers`` file.
+
+    Its words begin at single spaces, so each can be encoded alone.
 
     A text with two white-space characters in a row is encoded as a whole.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        if path.endswith(".tiktoken"):
+            from tiktoken import Encoding
+
+            with open(path, "rb") as file:
+                ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+            encode, size = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, max(ranks.values()) + 2
+            self.encode_all = lambda texts: map(encode, texts)
+        else:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+            coder = Tokenizer.from_file(path)
+            size = coder.get_vocab_size()
+            self.encode_all = lambda texts: (e.ids for e in coder.encode_batch_fast(texts, add_special_tokens=False))
+        self.width = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.memory: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.width).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(ids, self.width).tobytes() for ids in self.encode_all(texts)]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``width``; a null text has none."""

@@ -68,10 +68,11 @@ def test_url_rules_and_parts(spark):
     assert [r.verdict for r in rows[:3]] == ["block", "allow", "block"] and {r.verdict for r in rows} == {"allow", "block"}
 
 
-def test_packing_round_trip(docs, no_docs, vocabulary):
+@pytest.mark.parametrize("kind", ["json", "tiktoken"])
+def test_packing_round_trip(docs, no_docs, vocabulary, kind):
     from tokenizers import Tokenizer
 
-    coder, pieces = Tokenizer.from_file(vocabulary), packing.pack(docs, vocabulary, end_id=1, sequence_length=64).collect()
+    coder, pieces = Tokenizer.from_file(vocabulary), packing.pack(docs, vocabulary.replace("json", kind), end_id=1, sequence_length=64).collect()
     for i, text, *_ in ODD:
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
