@@ -87,14 +87,18 @@ def coerce_integer(c: Column | str) -> Column:
 
     ``2010.0``, ``2.01e3`` and ``2010.5`` all give 2010. Text outside the
     numeric pattern (``1,000``, ``0x10``, ``inf``) and values that do not fit a
-    bigint give NULL. Integers are parsed exactly, never through a double.
+    bigint give NULL. The digits before the decimal point, moved by the exponent,
+    are cut out as text, so nothing is ever rounded.
     """
     c = _col(c)
-    value = F.coalesce(
-        c.try_cast("bigint"),
-        c.try_cast("decimal(38,18)").try_cast("bigint"),
-    )
-    return F.when(c.rlike(NUMERIC_PATTERN), value)
+    form = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*$"
+    sign, whole, fraction, power = (F.regexp_extract(c, form, k) for k in range(1, 5))
+    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    digits = F.concat(whole, fraction)
+    zeros = F.greatest(F.lit(0), F.least(F.lit(25), point - F.length(digits)))  # 25 more digits never fit
+    cut = F.concat(sign, F.lit("0"), digits.substr(F.lit(1), F.greatest(F.lit(0), point)), F.repeat(F.lit("0"), zeros))
+    value = F.when(digits.rlike("^0*$"), F.lit(0)).otherwise(F.coalesce(c.try_cast("bigint"), cut.try_cast("bigint")))
+    return F.when(c.rlike(NUMERIC_PATTERN), value.cast("bigint"))
 
 
 def is_ascii_digits(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ numeric = st.builds(
     st.sampled_from(["", "+", "-"]),
     digits,
     st.sampled_from(["", "."]),
-    st.text(alphabet="0123456789", min_size=0, max_size=18),
+    st.text(alphabet="0123456789", min_size=0, max_size=30),
     st.one_of(st.just(""), st.builds(lambda s, d: "e" + s + d, st.sampled_from(["", "+", "-"]), st.text("0123456789", min_size=1, max_size=3))),
 )
 junk = st.text(alphabet="0123456789+-.eE ,x_abc", max_size=12)
@@ -27,7 +27,9 @@ def expected_integer(text):
         value = Decimal(text)
     except InvalidOperation:
         return None
-    if abs(value.adjusted()) > 40:
+    if not value:
+        return 0
+    if abs(value.adjusted()) > 60:
         return 0 if value.adjusted() < 0 else None
     whole = int(value)
     return whole if -(2**63) <= whole < 2**63 else None
