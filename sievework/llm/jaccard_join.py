@@ -41,11 +41,11 @@ FREQUENT = 16
 MAX_FREQUENT = 1 << 20
 #: Shingles counted together, and how often one must occur among them to be reported.
 COUNT_BLOCK, COUNT_LEAST = 6 << 20, 2
-#: Documents in one block of a comparison.
-BLOCK = 1500
+#: Shingles in one block of a comparison, and the least that each document counts as, so that a block holds at most 1,500.
+BLOCK, LEAST = 1500 * 1400, 1400
 #: Bits of the filter that picks texts to be read again (1 MB); an exact join follows it.
 FILTER_BITS = 1 << 23
-#: Bits of a set's sketch, 64 in each number.
+#: Bits of a set's sketch, 64 in each number; a set of more than twice as many shingles has a finer one besides.
 SKETCH_BITS = 1024
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +61,8 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         bounds = np.searchsorted(at, texts.first)
         for i, n in enumerate(np.diff(texts.first)):
             if n >= size:
-                yield np.unique(hashes[bounds[i] : bounds[i + 1]])
+                found = np.sort(hashes[bounds[i] : bounds[i + 1]])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
             else:
                 h = np.full(min(n, 1), n, np.uint64)
                 for word in texts.hashes[texts.first[i] : texts.first[i + 1]]:
@@ -71,25 +72,36 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of one document; ``frequent`` is sorted."""
+
+    def is_common(some: np.ndarray) -> np.ndarray:
+        if not len(frequent):
+            return np.zeros(len(some), bool)
+        return frequent[np.minimum(np.searchsorted(frequent, some), len(frequent) - 1)] == some
+
     slack = (100 - percent) * len(shingles) // 100
-    common = np.zeros(len(shingles), bool)
-    if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    rare = shingles[~common]
-    if len(rare) > slack:
-        return rare[: slack + 1]
+    # Most texts have enough rare shingles among their first ones.
+    for some in (shingles[: 2 * slack + 8], shingles):
+        common = is_common(some)
+        rare = some[~common]
+        if len(rare) > slack:
+            return rare[: slack + 1]
     often = shingles[common][: 2 * (slack - len(rare)) + 3]
     return np.concatenate([rare, mix(often[:-1] * _GOLD + mix(often[1:]))])
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles in each of SKETCH_BITS cells is odd, as 64-bit numbers.
+def sketch(mixed: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """Whether the number of shingles in each of ``bits`` cells is odd, as 64-bit numbers, from their mixed hashes.
 
     Where two sketches differ, so do the sets: the bits that differ are no more than the shingles that
-    only one of both has.
+    only one of both has. The halves of a sketch, combined by exclusive or, are the sketch of half as many bits.
     """
-    cells = (mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1).view(np.int64)
+    cells = (mixed & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
+def fine_bits(n: int) -> int:
+    """Bits enough to tell apart sets of ``n`` shingles: a power of two, at least half of ``n``."""
+    return max(SKETCH_BITS, 1 << (max(n - 1, 1) // 2).bit_length())
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
@@ -121,24 +133,30 @@ def frequent_shingles(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, n_shingles, set_id, signatures, sketch`` of each document; equal sets have equal ``set_id``."""
+    """``id, n_shingles, set_id, signatures, sketch, fine`` of each document; equal sets have equal ``set_id``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def lists(found: list[np.ndarray]) -> pa.ListArray:
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, found, sketches = [], [], [], [np.zeros(0, np.int64)]
+            sizes, names, found, sketches, fine = [], [], [], [], []
             for s in shingle_sets(batch.column(1), size):
+                mixed = mix(s)
                 sizes.append(len(s))
-                names.append(np.array([mix(s).sum(), mix(s ^ _GOLD).sum()], np.uint64).tobytes())
+                names.append(np.array([mixed.sum(), np.bitwise_xor.reduce(mixed)], np.uint64).tobytes())
                 found.append(signatures(s, shared.value, percent).view(np.int64))
-                sketches.append(sketch(s))
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
-            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(np.concatenate(sketches)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists, bits], names=columns)
+                sketches.append(sketch(mixed))
+                fine.append(sketch(mixed, fine_bits(len(s))) if len(s) > 2 * SKETCH_BITS else sketches[-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists(found), lists(sketches), lists(fine)], names=columns
+            )
 
-    columns = ["id", "n_shingles", "set_id", "signatures", "sketch"]
-    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_id binary, signatures array<long>, sketch array<long>")
+    columns = ["id", "n_shingles", "set_id", "signatures", "sketch", "fine"]
+    kinds = "n_shingles long, set_id binary, signatures array<long>, sketch array<long>, fine array<long>"
+    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, {kinds}")
 
 
 def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
@@ -204,16 +222,29 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     return spanning_links(ids, np.add.reduceat(counts[flat], begins) / sizes, near)
 
 
-def link_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple]:
-    """Links that connect all sets that may be similar by their sizes and sketches."""
+def link_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> list[tuple]:
+    """Links that connect all sets that may be similar by their sizes and sketches.
 
-    def near(some: np.ndarray) -> np.ndarray:
-        own = sizes[some][:, None]
-        differ = np.bitwise_count(sketches[some][:, None] ^ sketches).sum(2, dtype=np.int64)
-        return (100 * np.minimum(sizes, own) >= percent * np.maximum(sizes, own)) & ((100 + percent) * differ <= (100 - percent) * (sizes + own))
+    Sketches of unlike length are compared at the shorter one's.
+    """
+    lengths = np.array([len(s) for s in sketches])
+    levels = {}
+    for n in np.unique(lengths):
+        at = np.flatnonzero(lengths >= n)
+        levels[n] = at, np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, n)) for i in at])
+
+    def near(p: int) -> np.ndarray:
+        close = 100 * np.minimum(sizes, sizes[p]) >= percent * np.maximum(sizes, sizes[p])
+        out = np.zeros(len(ids), bool)
+        for n, (at, rows) in levels.items():
+            if n <= lengths[p]:
+                some = np.flatnonzero(close[at] & (np.minimum(lengths[at], lengths[p]) == n))
+                own = rows[np.searchsorted(at, p)]
+                differ = np.bitwise_count(rows[some] ^ own).sum(1, dtype=np.int64)
+                out[at[some]] = (100 + percent) * differ <= (100 - percent) * (sizes[at[some]] + sizes[p])
+        return out
 
-    neighbours = np.concatenate([near(some).sum(1) for some in np.array_split(np.arange(len(ids)), len(ids) // 32 + 1)]) - 1
-    return spanning_links(ids, neighbours, lambda p: near(np.array([p]))[0])
+    return spanning_links(ids, np.ones(len(ids)), near)
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -228,8 +259,8 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _met_in_blocks(members: DataFrame, key: str) -> DataFrame:
-    """``members`` (``key``, ``id``) dealt into blocks so that any two of a key meet in one ``(key, low, high)``."""
-    blocks = members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    """``members`` (``key``, ``id``, ``n_shingles``) dealt into blocks so that any two of a key meet in one ``(key, low, high)``."""
+    blocks = members.groupBy(key).agg(F.ceil(F.sum(F.greatest("n_shingles", F.lit(LEAST))) / BLOCK).alias("blocks"))
     dealt = members.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         key, "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
@@ -240,11 +271,11 @@ def _crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(id, label)``: groups of the documents around large signatures, so that similar ones share a group."""
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.stack(block["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
+        sketches = [np.asarray(s, np.int64).view(np.uint64) for s in block["fine"]]
         return pd.DataFrame(link_sketches(block["id"].to_numpy(), block["n_shingles"].to_numpy(), sketches, percent), columns=["src", "dst"])
 
     kind = dict(members.dtypes)["id"]
-    met = _met_in_blocks(members, "signature").join(sets.select("id", "n_shingles", "sketch"), "id")
+    met = _met_in_blocks(members, "signature").join(sets.select("id", "n_shingles", "fine"), "id")
     return connected_components(met.groupBy("signature", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}"))
 
 
@@ -256,7 +287,7 @@ def _crowd_links(crowds: DataFrame, shingles: DataFrame, percent: int) -> DataFr
         return pd.DataFrame(link_sets(block["id"].to_numpy(), sets, percent), columns=["src", "dst"])
 
     kind = dict(crowds.dtypes)["id"]
-    return _met_in_blocks(crowds, "label").join(shingles, "id").groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
+    return _met_in_blocks(crowds.join(shingles.select("id", F.size("shingles").alias("n_shingles")), "id"), "label").join(shingles, "id").groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -271,11 +302,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     profiles = stored(_profiles(slim, size, percent, frequent_shingles(slim, "text", size)), "shingle-profiles")
     sets = stored(
         profiles.filter("id is not null and n_shingles > 0").groupBy("set_id").agg(
-            F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signatures", "sketch")]
+            F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signatures", "sketch", "fine")]
         ),
         "shingle-sets",
     )
-    index = sets.select("id", F.explode("signatures").alias("signature"))
+    index = sets.select("id", "n_shingles", F.explode("signatures").alias("signature"))
     buckets = stored(
         index.groupBy("signature").agg(
             F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("members")
@@ -290,7 +321,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = lists.select("ids", F.posexplode("ids").alias("k", "low")).select("low", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("high"))
     pairs = buckets.filter("size = 2").select("low", "high").union(pairs).filter("low < high").distinct()
     pairs = stored(_possible(pairs, sets, percent), "candidate-pairs")
-    crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id"), sets, percent), "crowds")
+    crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id", "n_shingles"), sets, percent), "crowds")
 
     wanted = stored(pairs.select(F.col("low").alias("id")).union(pairs.select("high")).union(crowds.select("id")).distinct(), "candidates")
     shingles = stored(_sets_of(slim, size, wanted), "candidate-sets")
