@@ -332,10 +332,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = both.withColumn("shared", F.size(F.array_intersect("a", "b"))).filter(fits).select(F.col("low").alias("src"), F.col("high").alias("dst"))
     groups = connected_components(near.union(_crowd_links(crowds, shingles, percent)))
 
-    found = sets.select("set_id", "id").join(groups, "id").select("set_id", "label")
-    return profiles.join(found, "set_id", "left").join(sets.select("set_id", F.col("id").alias("first_id")), "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("id").isNotNull(), F.coalesce("label", "first_id", "id")).alias("component_id"),
+    # One join over all documents, so that Spark can split a large group of copies.
+    found = sets.select("set_id", "id").join(groups, "id", "left").select("set_id", F.coalesce("label", "id").alias("component"))
+    return profiles.join(found, "set_id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
     )
 
 
