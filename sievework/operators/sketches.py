@@ -17,10 +17,8 @@ def approx_quantiles(df: DataFrame, column: str, probs: tuple[float, ...] = QUAN
     of the non-NULL count. An empty input gives NULL values.
     """
     arr = F.percentile_approx(F.col(column), F.array(*[F.lit(p) for p in probs]), accuracy)
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    return df.agg(arr.alias("q")).select(F.inline(F.arrays_zip(ps.alias("p"), F.col("q").alias(column)))).select(
-        F.col("p").cast("double").alias("p"), F.col(column).cast("bigint").alias(column)
-    )
+    rows = [F.struct(F.lit(float(p)).alias("p"), F.get("q", F.lit(i)).cast("bigint").alias(column)) for i, p in enumerate(probs)]
+    return df.agg(arr.alias("q")).select(F.inline(F.array(*rows)))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:

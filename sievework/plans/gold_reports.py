@@ -7,7 +7,7 @@ reader cleans text. Every public function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sievework.functions.text import (
@@ -167,7 +167,7 @@ def injury_rate_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFra
         .where(F.col("collision_id").isNotNull())
         .distinct()
     )
-    hurt = F.coalesce("persons_injured", F.lit(0)) + F.coalesce("persons_killed", F.lit(0))
+    hurt = F.coalesce("persons_injured", F.lit(0)).cast("decimal(19,0)") + F.coalesce("persons_killed", F.lit(0))
     crashes = crash_lookup(landing).select("collision_id", (hurt >= 1).alias("injury"))
     return (
         pairs.join(crashes, "collision_id")
@@ -211,19 +211,24 @@ def contributing_factor_counts(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def exact_sum(number: Column) -> Column:
+    """The sum of whole numbers as a decimal, which extreme values cannot overflow."""
+    return F.sum(number.cast("decimal(19,0)"))
+
+
 def occupants_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, lines with a count, total and average occupants per vehicle type."""
     lines = _latest_vehicle_lines(Landing.load(spark, tables_dir))
     occ = coerce_integer("VEHICLE_OCCUPANTS")
     return (
         lines.groupBy(F.upper("VEHICLE_TYPE").alias("vehicle_type"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.count(occ).alias("counted_lines"), F.sum(occ).alias("total"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count(occ).alias("counted_lines"), exact_sum(occ).alias("total"))
         .select(
             "vehicle_type",
             "lines",
             "counted_lines",
-            F.coalesce("total", F.lit(0)).cast("bigint").alias("total_occupants"),
-            F.when(F.col("counted_lines") > 0, F.col("total") / F.col("counted_lines")).alias("avg_occupants"),
+            F.coalesce("total", F.lit(0)).try_cast("bigint").alias("total_occupants"),
+            F.when(F.col("counted_lines") > 0, F.col("total").cast("double") / F.col("counted_lines")).alias("avg_occupants"),
         )
     )
 
@@ -292,8 +297,8 @@ def district_injury_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _crashes_by_day(Landing.load(spark, tables_dir)).where(F.col("crash_date").isNotNull())
     return c.groupBy("borough", month_start("crash_date").alias("month")).agg(
         F.count(F.lit(1)).alias("crashes"),
-        F.coalesce(F.sum("injured"), F.lit(0)).cast("bigint").alias("persons_injured"),
-        F.coalesce(F.sum("killed"), F.lit(0)).cast("bigint").alias("persons_killed"),
+        F.coalesce(exact_sum(F.col("injured")), F.lit(0)).try_cast("bigint").alias("persons_injured"),
+        F.coalesce(exact_sum(F.col("killed")), F.lit(0)).try_cast("bigint").alias("persons_killed"),
     )
 
 
