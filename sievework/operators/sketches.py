@@ -35,10 +35,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     ).select(column, F.col("n").cast("bigint").alias("est_lines"))
 
 
-def wilson_interval(successes: int, trials: int, z: float = 1.959963984540054) -> tuple[float, float, float]:
+def wilson_interval(successes: int, trials: int, z: float = 1.959963984540054) -> tuple[float | None, float, float]:
     """Estimate and Wilson score interval of a binomial proportion."""
     if trials == 0:
-        return float("nan"), 0.0, 1.0
+        return None, 0.0, 1.0
     p = successes / trials
     denom = 1 + z * z / trials
     centre = (p + z * z / (2 * trials)) / denom
@@ -51,10 +51,12 @@ def sampled_rates(
 ) -> DataFrame:
     """Quarantine and discard rates estimated from a Bernoulli sample of rows.
 
-    Each row enters the sample independently with probability ``fraction``
-    from a fixed seed; the counts come from one aggregate over the sample.
+    A hash of the seed and the row's ``file_id`` and ``line_no`` decides whether
+    it enters the sample, so reruns repeat however the rows are partitioned.
+    The counts come from one aggregate; an empty sample has NULL estimates.
     """
-    sample = tagged.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 30
+    sample = tagged.where(F.pmod(F.xxhash64(F.lit(seed), "file_id", "line_no"), F.lit(steps)) < F.lit(fraction * steps))
     row = sample.agg(
         F.count(F.lit(1)).alias("m"),
         F.count_if(F.col("route") == "quarantine").alias("q"),

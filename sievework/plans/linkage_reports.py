@@ -112,7 +112,7 @@ def approx_vehicle_year_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def sampled_quality_estimate(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
     """Quarantine and discard rates from a seeded Bernoulli sample, with 95% intervals."""
-    tagged = quality_latest(Landing.load(spark, tables_dir)).tagged
+    tagged = quality_latest(Landing.load(spark, tables_dir), keep_position=True).tagged
     return sampled_rates(spark, tagged, fraction)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sievework.operators.sketches import QUANTILES, approx_quantiles
+from sievework.operators.sketches import QUANTILES, approx_quantiles, sampled_rates
 from sievework.plans.gold_reports import exact_sum
 
 
@@ -16,3 +16,13 @@ def test_sum_beyond_bigint_does_not_stop_the_report(spark):
     total = exact_sum(F.col("n"))
     row = spark.createDataFrame([(largest,), (largest,), (None,)], "n bigint").agg(total.alias("exact"), total.try_cast("bigint").alias("fits")).first()
     assert (int(row.exact), row.fits) == (2 * largest, None)
+
+
+def test_sampled_rates_do_not_depend_on_partitions(spark):
+    rows = spark.range(20000).select(
+        F.lit(1).alias("file_id"), F.col("id").alias("line_no"), F.when(F.col("id") % 10 == 0, "quarantine").otherwise("clean").alias("route")
+    )
+    few, many = (sampled_rates(spark, rows.repartition(n), 0.1).collect() for n in (2, 7))
+    assert few == many
+    assert few[0].ci_low < 0.1 < few[0].ci_high
+    assert sampled_rates(spark, rows.limit(0)).first().estimate is None
