@@ -5,8 +5,6 @@ are estimated here by expectation maximisation. A word's probability is the
 sum over every way to cut it into pieces, found by a forward recursion in log
 space, and the first piece of a word is of a kind of its own, so that pieces
 also say where words end. Single bytes are pieces, so no text is impossible.
-A word that training has is one more path through its lattice, from its begin
-to its end, with the word's share of all training tokens.
 
 Word counts also give a plain word model to compare with. They have no bound, so
 they are never gathered: each batch of documents sends its distinct words, by ranges of
@@ -32,8 +30,6 @@ from sievework.llm.words import _BASE, _BYTE_CODE, Texts, chunks, mix
 
 LONGEST_PIECE = 10
 ROUNDS = 3
-#: How much of each word's probability comes from the pieces; the rest comes from how often training has the word.
-PIECES_SHARE = 0.05
 #: Documents for each range of word hashes.
 RANGE_DOCS = 16_000
 
@@ -201,7 +197,7 @@ def _split_by_range(docs: DataFrame, model: Lattice, ranges: int) -> DataFrame:
     return docs.mapInArrow(run, f"lot long, chunk long, words binary, log_p binary, counts binary, doc binary, word binary, times binary, {lists}")
 
 
-def _sum_range(table: pd.DataFrame, tokens: int) -> pd.DataFrame:
+def _sum_range(table: pd.DataFrame) -> pd.DataFrame:
     """Sum the training counts of one range of words; return its totals and what it adds to each document."""
     words = [np.frombuffer(x, np.uint64) for x in table["words"]]
     keys, number = np.unique(np.concatenate(words), return_inverse=True)
@@ -211,7 +207,7 @@ def _sum_range(table: pd.DataFrame, tokens: int) -> pd.DataFrame:
     for row, own in zip(table.itertuples(), words, strict=True):
         count = counts[number[at : at + len(own)]]
         at += len(own)
-        score = np.log10((1 - PIECES_SHARE) * count / max(1, tokens) + PIECES_SHARE * np.exp(np.frombuffer(row.log_p, "<f4").astype(float)) + 1e-300)
+        score = np.frombuffer(row.log_p, "<f4").astype(float) / np.log(10)
         doc, word, times = (np.frombuffer(x, "<i4") for x in (row.doc, row.word, row.times))
         n = len(row.ids) if row.ids is not None else int(doc.max(initial=-1)) + 1
         part = pd.DataFrame({
@@ -235,9 +231,8 @@ def score_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", t
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model = train(slim, read_pieces(vocabulary_path))
     split = _split_by_range(slim, model, docs.count() // RANGE_DOCS + 1)
-    tokens = model.tokens
     schema = f"chunk long, doc long, log_sum double, n_known long, id {slim.dtypes[0][1]}, held_out boolean, n_words long, score double"
-    sums = stored(split.groupBy("lot").applyInPandas(lambda table: _sum_range(table, tokens), schema), "word-range-sums")
+    sums = stored(split.groupBy("lot").applyInPandas(_sum_range, schema), "word-range-sums")
     rows = sums.filter("chunk >= 0").groupBy("chunk", "doc").agg(
         *[F.sum(c).alias(c) for c in ("log_sum", "n_known", "score")], *[F.max(c).alias(c) for c in ("id", "held_out", "n_words")]
     )
@@ -249,5 +244,5 @@ def score_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", t
         F.col("id").alias(id_col), "held_out", n_tokens.alias("n_tokens"), (F.col("n_known") + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_sum") + float(np.log10(ends + 0.1)) - n_tokens * below).alias("base_score"),
-        (F.col("score") + float(np.log10((ends + 0.1) / (train_tokens + 0.2)))).alias("score"),
+        (F.col("score") + float(model.log_p[model.end] / np.log(10))).alias("score"),
     )

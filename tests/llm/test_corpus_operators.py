@@ -116,6 +116,17 @@ def test_base_scores_match_counts(docs, vocabulary):
         assert rows[i].score < 0
 
 
+def test_scores_are_the_lattice_probabilities(docs, vocabulary):
+    """Words that training has and words that it lacks are scored alike, by their pieces."""
+    rows = {r.doc_id: r.score for r in lattice_score.score_texts(docs, vocabulary).collect()}
+    model = lattice_score.train(docs.selectExpr("doc_id as id", "text"), lattice_score.read_pieces(vocabulary))
+    for i, text, *_ in ODD:
+        words = [w.lower() for w in (text or "").encode().split()]
+        lengths = np.array([len(w) for w in words], np.int64)
+        logs = model.words(np.frombuffer(b"".join(words) or b" ", np.uint8), np.cumsum(lengths) - lengths, lengths)[0]
+        assert rows[i] == pytest.approx((logs.sum() + model.log_p[model.end]) / np.log(10), rel=1e-5)
+
+
 def test_main_text(spark):
     page = '<nav><a href="/">Menu</a></nav><article><h1>Big &amp; small</h1><p>Whales are <b>big</b>ger than\n shrimps, and that is all there is to say about it.</p></article><footer>Imprint</footer>'
     rows = html_text.extract_main_text(spark.createDataFrame([(1, page), (2, None), (3, "<p"), (4, "")], "page_id long, html string")).orderBy("page_id").collect()
