@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from sievework.llm.storage import stored
 from sievework.llm.words import _BASE, _BYTE_CODE, Texts, chunks, mix
 
-LONGEST_PIECE = 10
 ROUNDS = 3
+#: Bytes of words whose lattices are worked on at once; a longer word is taken alone.
+BATCH_BYTES = 1 << 17
 #: Documents for each range of word hashes.
 RANGE_DOCS = 16_000
 
@@ -45,7 +46,7 @@ def read_pieces(path: str) -> list[tuple[bool, bytes]]:
     for piece in sorted(vocabulary, key=vocabulary.get):
         raw = bytes(byte_of[c] for c in piece if c in byte_of).lower()
         first, raw = raw[:1] == b" ", raw.lstrip(b" ")
-        if 0 < len(raw) <= LONGEST_PIECE and not raw.isspace():
+        if raw and not raw.isspace():
             found[(first, raw)] = None
     return list(found)
 
@@ -57,6 +58,9 @@ class Lattice:
         keys = np.array([self._key(first, raw) for first, raw in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys, self.none, self.end = keys[self.order], len(pieces), len(pieces) + 1
+        self.sizes = np.unique([len(raw) for _, raw in pieces])
+        self.maybe = np.zeros(1 << 20, bool)  # by the first bits of a key: most strings that are no piece end here
+        self.maybe[keys >> np.uint64(44)] = True
         self.log_p = np.full(len(pieces) + 2, -np.inf)
         self.tokens = self.ends = 0  # of the training texts
         weights = 1 / (np.arange(len(pieces) + 1) + 50.0)
@@ -65,50 +69,73 @@ class Lattice:
     @staticmethod
     def _key(first: bool, raw: bytes) -> int:
         h = np.zeros(1, np.uint64)
-        for b in raw:
+        for b in reversed(raw):
             h = h * _BASE + _BYTE_CODE[b]
         return int(mix(h + np.uint64(first))[0])
 
-    def _pieces_from(self, codes: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length the piece of each word that begins at ``start``."""
-        h = np.zeros(len(codes), np.uint64)
-        for end in range(start + 1, min(start + LONGEST_PIECE, codes.shape[1]) + 1):
-            h = h * _BASE + codes[:, end - 1]
-            key = mix(h + np.uint64(start == 0))
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            yield end, np.where(self.keys[at] == key, self.order[at], self.none)
+    def _pieces(self, codes: np.ndarray, within: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """For each byte of some words the pieces that begin there, by size; ``left`` bytes of the word remain."""
+        sizes = self.sizes[self.sizes <= left.max()]
+        out = np.full((len(codes), len(sizes)), self.none, np.int32)
+        steps = np.full(len(codes), _BASE)
+        steps[0] = 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * np.cumprod(steps))])
+        steps[1:] = pow(int(_BASE), -1, 1 << 64)
+        back, first = np.cumprod(steps), (within == 0).astype(np.uint64)
+        at = np.arange(len(codes))
+        for k, size in enumerate(sizes):
+            at = at[left[at] >= size]
+            key = mix((sums[at + size] - sums[at]) * back[at] + first[at])
+            likely = np.flatnonzero(self.maybe[key >> np.uint64(44)])
+            key = key[likely]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.keys[place] == key
+            out[at[likely[found]], k] = self.order[place[found]]
+        return out
 
     def words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log probabilities of words, and the expected uses of each piece if the words have ``weights``."""
         out, uses = np.zeros(len(starts)), np.zeros(len(self.log_p))
-        padded = np.where(lengths <= 32, (lengths + 3) // 4 * 4, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64))
-        for size in np.unique(padded):
-            group = np.flatnonzero(padded == size)
-            step = max(1, (1 << 20) // int(size))
-            for rows in (group[k : k + step] for k in range(0, len(group), step)):
-                at = np.minimum(starts[rows][:, None] + np.arange(size), len(data) - 1)
-                codes, n = _BYTE_CODE[data[at]], lengths[rows]
-                forward = np.full((len(rows), size + 1), -np.inf)
-                forward[:, 0] = 0
-                edges = []
-                for start in range(size):
-                    for end, piece in self._pieces_from(codes, start):
-                        forward[:, end] = np.logaddexp(forward[:, end], forward[:, start] + self.log_p[piece])
-                        if weights is not None:
-                            edges.append((start, end, piece))
-                total = out[rows] = forward[np.arange(len(rows)), n]
-                if weights is None:
-                    continue
-                backward = np.full_like(forward, -np.inf)
-                backward[np.arange(len(rows)), n] = 0
-                for start, end, piece in reversed(edges):
-                    after = self.log_p[piece] + backward[:, end]
-                    share = weights[rows] * np.exp(forward[:, start] + after - total)
-                    uses += np.bincount(piece, share, len(uses))
-                    backward[:, start] = np.logaddexp(backward[:, start], after)
+        order = np.argsort(-lengths, kind="stable")
+        part = np.cumsum(lengths[order]) // BATCH_BYTES
+        for rows in np.split(order, np.flatnonzero(np.diff(part)) + 1) if len(order) else []:
+            n = lengths[rows]
+            begin = np.cumsum(n) - n
+            word = np.repeat(np.arange(len(rows)), n)
+            within = np.arange(n.sum()) - begin[word]
+            piece = self._pieces(_BYTE_CODE[data[within + starts[rows][word]]], within, n[word] - within)
+            log_p, sizes = self.log_p[piece], self.sizes[: piece.shape[1]]
+            # A word of n bytes has n + 1 places between them, and all words' places lie behind each other.
+            place = begin + np.arange(len(rows))
+            forward = np.full(len(word) + len(rows), -np.inf)
+            forward[place] = 0
+            live = np.searchsorted(-n, -np.arange(n[0] + 1), "right")
+            fitting = np.searchsorted(sizes, np.arange(n[0] + 1), "right")
+            for end in range(1, n[0] + 1):
+                back, k = end - sizes[: fitting[end]], live[end]
+                forward[place[:k] + end] = _log_sum(forward[place[:k, None] + back] + log_p[begin[:k, None] + back, np.arange(len(back))])
+            total = out[rows] = forward[place + n]
+            if weights is None:
+                continue
+            backward = np.full(len(forward) + int(sizes[-1]), -np.inf)
+            backward[place + n] = 0
+            for start in range(n[0] - 1, -1, -1):
+                k = live[start + 1]
+                backward[place[:k] + start] = _log_sum(backward[place[:k, None] + start + sizes] + log_p[begin[:k] + start])
+            byte, size = np.nonzero(piece != self.none)
+            used, own = piece[byte, size], word[byte]
+            share = np.exp(forward[byte + own] + self.log_p[used] + backward[byte + own + sizes[size]] - total[own])
+            uses += np.bincount(used, weights[rows][own] * share, len(uses))
         return out, uses
 
 
+def _log_sum(logs: np.ndarray) -> np.ndarray:
+    """Logarithms of the sums of the rows' exponentials."""
+    most = np.maximum(logs.max(axis=1), -1e300)
+    with np.errstate(divide="ignore"):
+        return most + np.log(np.exp(logs - most[:, None]).sum(axis=1))
+
+
 def is_held_out(doc_id: object) -> bool:
     """Whether a document is kept out of training: one in ten, by its id."""
     return zlib.crc32(str(doc_id).encode()) % 10 == 0

@@ -105,6 +105,13 @@ def test_lattice_sums_all_segmentations():
     assert np.exp(model.words(data, np.array([0]), np.array([3]))[0][0]) == pytest.approx(total(b"abc"))
 
 
+def test_long_pieces_are_tried(vocabulary):
+    pieces = lattice_score.read_pieces(vocabulary)
+    model, word = lattice_score.Lattice(pieces), b"international"
+    log_p = model.words(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0][0]
+    assert log_p >= model.log_p[pieces.index((True, word))]
+
+
 def test_base_scores_match_counts(docs, vocabulary):
     rows = {r.doc_id: r for r in lattice_score.score_texts(docs, vocabulary).collect()}
     lower = {i: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for i, t, *_ in ODD}
