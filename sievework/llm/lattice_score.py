@@ -151,7 +151,7 @@ def _distinct_words(texts: Texts, training: np.ndarray) -> tuple[np.ndarray, np.
 def train(docs: DataFrame, pieces: list[tuple[bool, bytes]], rounds: int = ROUNDS) -> Lattice:
     """Estimate the pieces' probabilities on all documents that are not held out.
 
-    The pieces are there for words that training lacks, so they learn from words that a chunk of texts has once.
+    Every word counts as often as the texts have it, so their order and batches make no difference.
     """
     model = Lattice(pieces)
     for _ in range(rounds):
@@ -169,7 +169,7 @@ def train(docs: DataFrame, pieces: list[tuple[bool, bytes]], rounds: int = ROUND
                     sums[lattice.none] += counts.sum()
                     if len(first):
                         starts, ends = texts.spans
-                        uses = lattice.words(texts.data, starts[first], (ends - starts)[first], (counts == 1).astype(float))[1]
+                        uses = lattice.words(texts.data, starts[first], (ends - starts)[first], counts.astype(float))[1]
                         uses[lattice.none] = 0
                         sums += uses
             used = np.flatnonzero(sums)

@@ -134,6 +134,12 @@ def test_scores_are_the_lattice_probabilities(docs, vocabulary):
         assert rows[i] == pytest.approx((logs.sum() + model.log_p[model.end]) / np.log(10), rel=1e-5)
 
 
+def test_scores_do_not_depend_on_batches(spark, vocabulary):
+    frame = spark.createDataFrame([(i, f"common words and common number{i % 7} again{i}") for i in range(60)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in lattice_score.score_texts(f, vocabulary).collect()} for f in (frame.coalesce(1), frame.repartition(9)))
+    assert one == pytest.approx(many)
+
+
 def test_main_text(spark):
     page = '<nav><a href="/">Menu</a></nav><article><h1>Big &amp; small</h1><p>Whales are <b>big</b>ger than\n shrimps, and that is all there is to say about it.</p></article><footer>Imprint</footer>'
     rows = html_text.extract_main_text(spark.createDataFrame([(1, page), (2, None), (3, "<p"), (4, "")], "page_id long, html string")).orderBy("page_id").collect()
