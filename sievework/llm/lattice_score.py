@@ -7,9 +7,9 @@ space, and the first piece of a word is of a kind of its own, so that pieces
 also say where words end. Single bytes are pieces, so no text is impossible.
 
 Word counts also give a plain word model to compare with. They have no bound, so
-they are never gathered: each batch of documents sends its distinct words, by ranges of
-their hashes, to the tasks that sum the counts of a range and return what the
-range adds to each document's score.
+they are never gathered: chunks of documents are stored with their distinct words,
+Spark sums the words' counts, each distinct word is scored once, and a join brings
+counts and scores back to the chunks. No task needs more than one chunk at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,8 +30,6 @@ from sievework.llm.words import _BASE, _BYTE_CODE, Texts, chunks, mix
 ROUNDS = 3
 #: Bytes of words whose lattices are worked on at once; a longer word is taken alone.
 BATCH_BYTES = 1 << 17
-#: Documents for each range of word hashes.
-RANGE_DOCS = 16_000
 
 
 def read_pieces(path: str) -> list[tuple[bool, bytes]]:
@@ -62,7 +59,6 @@ class Lattice:
         self.maybe = np.zeros(1 << 20, bool)  # by the first bits of a key: most strings that are no piece end here
         self.maybe[keys >> np.uint64(44)] = True
         self.log_p = np.full(len(pieces) + 2, -np.inf)
-        self.tokens = self.ends = 0  # of the training texts
         weights = 1 / (np.arange(len(pieces) + 1) + 50.0)
         self.log_p[[*range(len(pieces)), self.end]] = np.log(weights / weights.sum())
 
@@ -141,111 +137,87 @@ def is_held_out(doc_id: object) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 10 == 0
 
 
-def _distinct_words(texts: Texts, training: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct words, where each first occurs, its training count, and each word's number."""
-    keys, first, number = np.unique(texts.hashes, return_index=True, return_inverse=True)
-    learns = np.repeat(training, np.diff(texts.first))
-    return keys, first, np.bincount(number[learns], minlength=len(keys)), number
+def _split(docs: DataFrame) -> DataFrame:
+    """One row per chunk of documents: what is known of them, their distinct words with training counts, and the texts as numbers of these words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at, part in chunks(batch.column(1)):
+                chunk += 1
+                ids, texts = batch.column(0).slice(at, len(part)), Texts(part, lower=True)
+                held, n_words = np.array([is_held_out(i) for i in ids.to_pylist()], bool), np.diff(texts.first)
+                keys, first, numbers = np.unique(texts.hashes, return_index=True, return_inverse=True)
+                counts = np.bincount(numbers[np.repeat(~held, n_words)], minlength=len(keys))
+                starts, ends = (x[first] for x in texts.spans)
+                lengths = ends - starts
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
+                data = texts.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+                words = pa.LargeStringArray.from_buffers(len(keys), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+                row = [[chunk], [ids.to_pylist()], [held], [n_words], [pa.compress(numbers.astype("<i4").tobytes(), "zstd", asbytes=True)]]
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), x) for x in (words, pa.array(counts, pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*(pa.array(v, t) for v, t in zip(row, types, strict=True)), *lists], names=names)
+
+    id_type = docs.select("id").limit(0).toArrow().schema.field(0).type
+    types = [pa.int64(), pa.list_(id_type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
+    names = ["chunk", "ids", "held", "n_words", "numbers", "words", "counts"]
+    kind = docs.dtypes[0][1]
+    return docs.mapInArrow(run, f"chunk long, ids array<{kind}>, held array<boolean>, n_words array<long>, numbers binary, words array<string>, counts array<long>")
 
 
-def train(docs: DataFrame, pieces: list[tuple[bool, bytes]], rounds: int = ROUNDS) -> Lattice:
-    """Estimate the pieces' probabilities on all documents that are not held out.
+def train(words: DataFrame, ends: int, pieces: list[tuple[bool, bytes]], rounds: int = ROUNDS) -> Lattice:
+    """Estimate the pieces' probabilities on ``words``, a table of distinct words and their counts in ``ends`` training texts.
 
     Every word counts as often as the texts have it, so their order and batches make no difference.
     """
     model = Lattice(pieces)
     for _ in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = words.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lattice = shared.value
             sums = np.zeros(len(lattice.log_p))
             for batch in batches:
-                training = np.array([not is_held_out(i) for i in batch.column(0).to_pylist()], bool)
-                sums[lattice.end] += training.sum()
-                for _, part in chunks(batch.column(1).filter(pa.array(training))):
-                    texts = Texts(part, lower=True)
-                    _, first, counts, _ = _distinct_words(texts, np.ones(len(texts), bool))
-                    sums[lattice.none] += counts.sum()
-                    if len(first):
-                        starts, ends = texts.spans
-                        uses = lattice.words(texts.data, starts[first], (ends - starts)[first], counts.astype(float))[1]
-                        uses[lattice.none] = 0
-                        sums += uses
+                texts = Texts(batch.column(0))
+                sums += lattice.words(texts.data, texts.offsets[:-1], np.diff(texts.offsets), batch.column(1).to_numpy().astype(float))[1]
             used = np.flatnonzero(sums)
             yield pa.RecordBatch.from_pydict({"piece": used, "uses": sums[used]})
 
-        uses = docs.mapInArrow(run, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+        uses = words.filter("count > 0").select("word", "count").mapInArrow(run, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
         sums = np.zeros(len(model.log_p))
         sums[uses.column(0).to_numpy()] = uses.column(1).to_numpy()
-        model.ends, model.tokens = int(sums[model.end]), int(sums[model.end] + sums[model.none])
+        sums[model.end] = ends
         sums += 0.01
         sums[model.none] = 0
-        with np.errstate(divide="ignore"):
-            model.log_p = np.log(sums / sums.sum())
+        if ends:
+            with np.errstate(divide="ignore"):
+                model.log_p = np.log(sums / sums.sum())
     return model
 
 
-def _split_by_range(docs: DataFrame, model: Lattice, ranges: int) -> DataFrame:
-    """Score the words of each chunk of documents by the pieces and deal them to ranges of their hashes.
-
-    A row holds a chunk's distinct words of one range: hashes, log probabilities, training counts, and which document has
-    which word how often. The first range also has what is known of the documents.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _score_words(words: DataFrame, model: Lattice) -> DataFrame:
+    """``key, count, log_p`` of each distinct word."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, chunk = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, part in chunks(batch.column(1)):
-                chunk += 1
-                ids, texts = batch.column(0).slice(at, len(part)), Texts(part, lower=True)
-                held = np.array([is_held_out(i) for i in ids.to_pylist()], bool)
-                keys, first, counts, number = _distinct_words(texts, ~held)
-                starts, ends = texts.spans
-                log_p = lattice.words(texts.data, starts[first], (ends - starts)[first])[0]
-                owner = np.repeat(np.arange(len(texts)), np.diff(texts.first))
-                pairs, times = np.unique(owner * max(1, len(keys)) + number, return_counts=True)
-                doc, word = np.divmod(pairs, max(1, len(keys)))
-                lot, place = (keys % np.uint64(ranges)).astype(np.int64), np.zeros(len(keys), np.int64)
-                for k in range(ranges):
-                    mine, use = np.flatnonzero(lot == k), np.flatnonzero(lot[word] == k)
-                    place[mine] = np.arange(len(mine))
-                    about = [ids.to_pylist(), held.tolist(), np.diff(texts.first).tolist()] if k == 0 else [None] * 3
-                    packed = (keys[mine], log_p[mine].astype("<f4"), *(x.astype("<i4") for x in (counts[mine], doc[use], place[word[use]], times[use])))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([v], t) for v, t in zip([k, chunk, *(x.tobytes() for x in packed), *about], types, strict=True)], names=names
-                    )
+            texts = Texts(batch.column(2))
+            log_p = shared.value.words(texts.data, texts.offsets[:-1], np.diff(texts.offsets))[0]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(log_p)], names=["key", "count", "log_p"])
 
-    id_type = docs.select("id").limit(0).toArrow().schema.field(0).type
-    types = [pa.int64(), pa.int64(), *[pa.binary()] * 6, *(pa.list_(t) for t in (id_type, pa.bool_(), pa.int64()))]
-    names = ["lot", "chunk", "words", "log_p", "counts", "doc", "word", "times", "ids", "held", "n_words"]
-    lists = f"ids array<{docs.dtypes[0][1]}>, held array<boolean>, n_words array<long>"
-    return docs.mapInArrow(run, f"lot long, chunk long, words binary, log_p binary, counts binary, doc binary, word binary, times binary, {lists}")
-
-
-def _sum_range(table: pd.DataFrame) -> pd.DataFrame:
-    """Sum the training counts of one range of words; return its totals and what it adds to each document."""
-    words = [np.frombuffer(x, np.uint64) for x in table["words"]]
-    keys, number = np.unique(np.concatenate(words), return_inverse=True)
-    counts = np.bincount(number, np.concatenate([np.frombuffer(x, "<i4") for x in table["counts"]]), len(keys))
-    parts = [pd.DataFrame({"chunk": [-1], "doc": [0], "log_sum": [counts.sum()], "score": [0.0], "n_known": [int((counts > 0).sum())]})]
-    at = 0
-    for row, own in zip(table.itertuples(), words, strict=True):
-        count = counts[number[at : at + len(own)]]
-        at += len(own)
-        score = np.frombuffer(row.log_p, "<f4").astype(float) / np.log(10)
-        doc, word, times = (np.frombuffer(x, "<i4") for x in (row.doc, row.word, row.times))
-        n = len(row.ids) if row.ids is not None else int(doc.max(initial=-1)) + 1
-        part = pd.DataFrame({
-            "chunk": row.chunk, "doc": np.arange(n),
-            "log_sum": np.bincount(doc, times * np.log10(count[word] + 0.1), n), "score": np.bincount(doc, times * score[word], n), "n_known": np.bincount(doc, times * (count[word] > 0), n).astype(np.int64),
-        })
-        if row.ids is not None:
-            part = part.assign(id=row.ids, held_out=row.held, n_words=row.n_words)
-        parts.append(part)
-    whole = pd.concat(parts, ignore_index=True)
-    return whole.reindex(columns=["chunk", "doc", "log_sum", "n_known", "id", "held_out", "n_words", "score"]).astype({"id": object, "held_out": object, "n_words": "Int64"})
+    return words.select(F.xxhash64("word").alias("key"), "count", "word").mapInArrow(run, "key long, count long, log_p double")
+
+
+def _add_up(chunk: pa.Table, words: pa.Table) -> dict[str, object]:
+    """Sums over the words of each document of one chunk, given the count and log probability of the chunk's words."""
+    n_words = chunk["n_words"][0].values.to_numpy()
+    numbers = np.frombuffer(pa.decompress(chunk["numbers"][0].as_py(), 4 * int(n_words.sum()), "zstd", asbytes=True), "<i4")
+    doc, count, log_p = np.repeat(np.arange(len(n_words)), n_words), np.zeros(words.num_rows), np.zeros(words.num_rows)
+    if words.num_rows:
+        place = words["place"].to_numpy()
+        count[place], log_p[place] = words["count"].to_numpy(), words["log_p"].to_numpy()
+    sums = [np.bincount(doc, x[numbers], len(n_words)).astype(float) for x in (count > 0, np.log10(count + 0.1), log_p / np.log(10))]
+    return {"id": chunk["ids"][0].values, "held_out": chunk["held"][0].values, "n_words": n_words, "n_known": sums[0].astype(np.int64), "log_sum": sums[1], "score": sums[2]}
 
 
 def score_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,16 +228,19 @@ def score_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", t
     documents the pieces keep their first estimates by rank.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    model = train(slim, read_pieces(vocabulary_path))
-    split = _split_by_range(slim, model, docs.count() // RANGE_DOCS + 1)
-    schema = f"chunk long, doc long, log_sum double, n_known long, id {slim.dtypes[0][1]}, held_out boolean, n_words long, score double"
-    sums = stored(split.groupBy("lot").applyInPandas(_sum_range, schema), "word-range-sums")
-    rows = sums.filter("chunk >= 0").groupBy("chunk", "doc").agg(
-        *[F.sum(c).alias(c) for c in ("log_sum", "n_known", "score")], *[F.max(c).alias(c) for c in ("id", "held_out", "n_words")]
+    split = stored(_split(slim), "split-texts")
+    counted = split.selectExpr("inline(arrays_zip(words, counts)) as (word, count)").groupBy("word").agg(F.sum("count").alias("count"))
+    words = stored(counted, "word-counts")
+    ends = int(split.select(F.sum(F.size(F.filter("held", lambda held: ~held)))).first()[0] or 0)
+    known, total = words.filter("count > 0").agg(F.count("*"), F.sum("count")).first()
+    train_tokens, distinct = int(total or 0) + ends, known + (ends > 0)
+    model = train(words, ends, read_pieces(vocabulary_path))
+    places = split.selectExpr("chunk", "posexplode(words) as (place, word)").select(F.col("chunk").alias("owner"), "place", F.xxhash64("word").alias("key"))
+    found = places.join(_score_words(words, model), "key").select("owner", "place", "count", "log_p")
+    schema = f"id {slim.dtypes[0][1]}, held_out boolean, n_words long, n_known long, log_sum double, score double"
+    rows = split.select("chunk", "ids", "held", "n_words", "numbers").groupBy("chunk").cogroup(found.groupBy("owner")).applyInArrow(
+        lambda chunk, own: pa.table(_add_up(chunk, own)), schema
     )
-    words = sums.filter("chunk < 0").agg(F.sum("n_known").alias("distinct")).first()
-    ends, train_tokens = model.ends, model.tokens
-    distinct = int(words["distinct"] or 0) + (ends > 0)
     n_tokens, below = F.col("n_words") + 1, float(np.log10(train_tokens + 0.1 * (distinct + 1)))
     return rows.select(
         F.col("id").alias(id_col), "held_out", n_tokens.alias("n_tokens"), (F.col("n_known") + int(ends > 0)).alias("n_known"),

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sievework.llm import exact_dedup, html_text, lattice_score, license_scan, mixing, packing, quality_rules, token_files, url_filter
@@ -126,7 +127,9 @@ def test_base_scores_match_counts(docs, vocabulary):
 def test_scores_are_the_lattice_probabilities(docs, vocabulary):
     """Words that training has and words that it lacks are scored alike, by their pieces."""
     rows = {r.doc_id: r.score for r in lattice_score.score_texts(docs, vocabulary).collect()}
-    model = lattice_score.train(docs.selectExpr("doc_id as id", "text"), lattice_score.read_pieces(vocabulary))
+    known = Counter(w.lower().decode() for i, text, *_ in ODD if not lattice_score.is_held_out(i) for w in (text or "").encode().split())
+    ends = sum(not lattice_score.is_held_out(i) for i, *_ in ODD)
+    model = lattice_score.train(docs.sparkSession.createDataFrame([*known.items()], "word string, count long"), ends, lattice_score.read_pieces(vocabulary))
     for i, text, *_ in ODD:
         words = [w.lower() for w in (text or "").encode().split()]
         lengths = np.array([len(w) for w in words], np.int64)
@@ -140,6 +143,14 @@ def test_scores_do_not_depend_on_batches(spark, vocabulary):
     assert one == pytest.approx(many)
 
 
+def test_a_chunk_is_added_up_from_its_own_words():
+    numbers = pa.compress(np.array([1, 0, 1], "<i4").tobytes(), "zstd", asbytes=True)
+    chunk = pa.table({"ids": [[7, 8]], "held": [[False, True]], "n_words": [[2, 1]], "numbers": [numbers]})
+    got = lattice_score._add_up(chunk, pa.table({"place": [1, 0], "count": [9, 0], "log_p": np.log([0.1, 0.01])}))
+    assert got["id"].to_pylist() == [7, 8] and got["n_known"].tolist() == [1, 1]
+    assert got["score"] == pytest.approx([-3, -1]) and got["log_sum"] == pytest.approx([np.log10(9.1) - 1, np.log10(9.1)])
+
+
 def test_main_text(spark):
     page = '<nav><a href="/">Menu</a></nav><article><h1>Big &amp; small</h1><p>Whales are <b>big</b>ger than\n shrimps, and that is all there is to say about it.</p></article><footer>Imprint</footer>'
     rows = html_text.extract_main_text(spark.createDataFrame([(1, page), (2, None), (3, "<p"), (4, "")], "page_id long, html string")).orderBy("page_id").collect()
