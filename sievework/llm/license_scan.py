@@ -1,10 +1,12 @@
-"""Find licence notices by comparing lines with templates.
+"""Find licence notices by comparing windows of words with templates.
 
 Texts and templates are normalised to lower-case words without punctuation. A
-line, or some lines in a row, is compared with a template by the Dice
+window of words, wherever it begins, is compared with a template by the Dice
 coefficient of their distinct word pairs, ``2 * shared / (own + template's)``.
-That cannot reach the threshold unless both have about as many pairs, so sizes
-rule out most templates before any pairs are compared.
+That cannot reach the threshold unless a text has most of the template's pairs,
+which rules out most templates before any windows are compared. A window has no
+fewer pairs than the template unless it is made of whole lines; otherwise a
+notice that differs in its last words would match by leaving them off.
 """
 
 from __future__ import annotations
@@ -42,59 +44,78 @@ def _normal(column: pa.Array) -> Texts:
     return texts
 
 
-def template_pairs(templates: tuple[tuple[str, str], ...]) -> list[np.ndarray]:
-    return [np.unique(_normal(pa.array([text])).windows(2)[0]) for _, text in templates]
-
-
 def size_bounds(size: int, threshold: float) -> tuple[float, float]:
     """The fewest and most pairs with which a text can reach the threshold against a template of ``size`` pairs."""
     return size * threshold / (2 - threshold), size * (2 - threshold) / threshold
 
 
+def _windows(own: np.ndarray, before: np.ndarray, line: np.ndarray, size: int, length: int, threshold: float) -> Iterator[tuple[int, int, int, float]]:
+    """For each start the best window of one text that reaches the threshold: weight, first and last pair, score.
+
+    ``own`` flags the text's pairs that the template has, ``before`` is where each pair last occurred, ``line`` has
+    the line of each word. The template has ``size`` distinct pairs, ``length`` with repeats.
+    """
+    low, high = size_bounds(size, threshold)
+    span = int(size_bounds(length, threshold)[1]) + 1
+    turns = np.concatenate([[True], line[1:] != line[:-1], [True]])
+    begins, ends = turns[: len(own)], turns[2:]
+    at, hits = np.flatnonzero(own | begins), np.flatnonzero(own)
+    for first in at[np.searchsorted(hits, at + span) - np.searchsorted(hits, at) >= low].tolist():
+        new = before[first : first + span] < first
+        pairs, shared = np.cumsum(new), np.cumsum(new & own[first : first + span])
+        fits = (pairs >= size) | (begins[first] & ends[first : first + span])
+        score = np.where(fits & (pairs <= high), 2 * shared / (pairs + size), 0)
+        k = int(score.argmax())
+        if score[k] >= threshold:
+            yield int(3 * shared[k] - pairs[k] - size), first, first + k, float(score[k])
+
+
 def find_notices(column: pa.Array, templates: tuple[tuple[str, str], ...], threshold: float) -> list[list[dict]]:
     """For each text its notices: licence, score, and the first and last line, from 0."""
-    pairs, out = template_pairs(templates), [[] for _ in range(len(column))]
-    bounds = [size_bounds(len(p), threshold) for p in pairs]
-    known, most = np.unique(np.concatenate(pairs)), max(high for _, high in bounds)
+    whole, out = [_normal(pa.array([text])).windows(2)[0] for _, text in templates], [[] for _ in range(len(column))]
+    known = np.unique(np.concatenate(whole))
+    has = np.stack([np.isin(known, pairs) for pairs in whole], axis=1)
+    sizes = has.sum(axis=0)
+    low = size_bounds(sizes, threshold)[0]
     for begin, part in chunks(column):
         texts = _normal(part)
         hashes, at = texts.windows(2)
-        hits = np.isin(hashes, known)
-        begins = np.union1d(np.flatnonzero(texts.data == 10) + 1, texts.offsets[:-1])
-        line_of = np.searchsorted(begins, texts.spans[0][at], "right") - 1
+        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        hit = known[place] == hashes
         owner = np.searchsorted(texts.first, at, "right") - 1
-        first_line = np.searchsorted(begins, texts.offsets)
-        taken = (-1, -1)
-        for line, k in dict(zip(line_of[hits].tolist(), np.flatnonzero(hits).tolist(), strict=True)).items():
-            doc = int(owner[k])
-            if taken[0] == doc and line <= taken[1]:
+        doc, pair = np.divmod(np.unique(owner[hit] * len(known) + place[hit]), len(known))
+        docs, start = np.unique(doc, return_index=True)
+        breaks = np.flatnonzero(texts.data == 10)
+        for i, enough in zip(docs.tolist(), np.add.reduceat(has[pair], start, dtype=np.int64) >= low if len(docs) else [], strict=True):
+            if not enough.any():
                 continue
-            start, best = int(np.searchsorted(line_of, line)), (0.0, 0, 0)
-            start = max(start, int(np.searchsorted(owner, doc)))
-            end = start
-            while end < len(line_of) and owner[end] == doc:
-                last = int(line_of[end])
-                end = min(int(np.searchsorted(line_of, last, "right")), int(np.searchsorted(owner, doc, "right")))
-                own = np.unique(hashes[start:end])
-                if len(own) > most:
-                    break
-                for t, (low, high) in enumerate(bounds):
-                    if low <= len(own) <= high:
-                        best = max(best, (2 * len(np.intersect1d(own, pairs[t], True)) / (len(own) + len(pairs[t])), -t, last))
-            if best[0] >= threshold:
-                taken = (doc, best[2])
-                lines = (line - int(first_line[doc]), best[2] - int(first_line[doc]))
-                out[begin + doc].append({"license": templates[-best[1]][0], "score": best[0], "first_line": lines[0], "last_line": lines[1]})
+            mine = slice(*np.searchsorted(owner, [i, i + 1]))
+            order = np.argsort(hashes[mine], kind="stable")
+            again = np.flatnonzero(np.diff(hashes[mine][order]) == 0)
+            before = np.full(len(order), -1)
+            before[order[again + 1]] = order[again]
+            line = np.searchsorted(breaks, texts.spans[0][texts.first[i] : texts.first[i + 1]]) - np.searchsorted(breaks, texts.offsets[i])
+            found = [
+                (-weight, t, first, last, score)
+                for t in np.flatnonzero(enough).tolist()
+                for weight, first, last, score in _windows(hit[mine] & has[place[mine], t], before, line, int(sizes[t]), len(whole[t]), threshold)
+            ]
+            free, kept = np.ones(len(line), bool), {}
+            for _, t, first, last, score in sorted(found):
+                if free[first : last + 2].all():
+                    free[first : last + 2] = False
+                    kept[first] = {"license": templates[t][0], "score": score, "first_line": int(line[first]), "last_line": int(line[last + 1])}
+            out[begin + i] = [kept[first] for first in sorted(kept)]
     return out
 
 
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """One row per document: ``id_col``, ``notices`` in line order, and the ``license`` of the best one, or null.
+    """One row per document: ``id_col``, ``notices`` in text order, and the ``license`` of the best one, or null.
 
-    A null or empty text has no notices. Where notices overlap, the one that begins first counts; equal
-    scores go to the earlier template. Rows are scanned one by one, repeated rows and ids included.
+    A null or empty text has no notices. Where notices overlap, the one with the most pairs shared
+    beyond those that differ counts, then the earlier template. Rows are scanned one by one, repeated rows and ids included.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -165,6 +165,13 @@ def test_licenses(spark, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_licenses_inside_long_lines():
+    filler = " ".join(f"word{k}" for k in range(200))
+    texts = ["Copyright 2020 Ann Lee. Released under the MIT License.", f"{filler} Licensed under CC BY-SA 4.0. {filler}\n{filler} released under the MIT License", filler]
+    found = license_scan.find_notices(pa.array(texts), license_scan.TEMPLATES, license_scan.THRESHOLD)
+    assert [[(n["license"], n["first_line"], n["last_line"]) for n in f] for f in found] == [[("MIT", 0, 0)], [("CC-BY-SA-4.0", 0, 0), ("MIT", 1, 1)], []]
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 100])
 def test_token_files_across_blocks(spark, tmp_path, block):
     np.array([5, 5, 9, 9, 7, 7, 7, 7, 9, 1], "<u2").tofile(tmp_path / "a.bin")
