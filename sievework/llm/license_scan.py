@@ -12,6 +12,7 @@ notice that differs in its last words would match by leaving them off.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,38 @@ from pyspark.sql import DataFrame
 
 from sievework.llm.words import LOWER, Texts, chunks
 
-#: Public short notices of common licences.
+_GNU = (
+    ("GPL-1.0", "program", "GNU General Public License", "1"),
+    ("GPL-2.0", "program", "GNU General Public License", "2"),
+    ("GPL-3.0", "program", "GNU General Public License", "3"),
+    ("AGPL-3.0", "program", "GNU Affero General Public License", "3"),
+    ("LGPL-2.0", "library", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "GNU Lesser General Public License", "3"),
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Public notices of common licences and versions, then full texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("ISC", "Released under the ISC License."),
+    *((name, f"This work is licensed under the {title}, version {version}.") for name, _, title, version in _GNU),
+    *(
+        (name, f"This {work} is free software; you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+        for name, work, title, version in _GNU
+    ),
+    *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for short in _CREATIVE_COMMONS for version in ("2.0", "3.0", "4.0")),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License.") for short, title in _CREATIVE_COMMONS.items()),
+    *((f"CC-{short}-3.0", f"This work is licensed under a Creative Commons {title} 3.0 Unported License.") for short, title in _CREATIVE_COMMONS.items()),
+    *((path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))),
 )
 THRESHOLD = 0.8
 #: Letters, digits and bytes of other scripts stay; line breaks stay; the rest separates words.

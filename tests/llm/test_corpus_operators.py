@@ -172,6 +172,15 @@ def test_licenses_inside_long_lines():
     assert [[(n["license"], n["first_line"], n["last_line"]) for n in f] for f in found] == [[("MIT", 0, 0)], [("CC-BY-SA-4.0", 0, 0), ("MIT", 1, 1)], []]
 
 
+def test_every_template_is_told_from_its_relatives():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    headers = {"GPL-2.0": ("program", "General Public", 2), "AGPL-3.0": ("program", "Affero General Public", 3), "LGPL-2.1": ("library", "Lesser General Public", 2.1)}
+    cases = [*license_scan.TEMPLATES, *((name, gnu.format(*words)) for name, words in headers.items())]
+    found = license_scan.find_notices(pa.array([f"Some words before. {text}" for _, text in cases]), license_scan.TEMPLATES, license_scan.THRESHOLD)
+    assert [f[0]["license"] for f in found] == [name for name, _ in cases]
+    assert {"ISC", "CC0-1.0", "Unlicense", *headers} <= {name for name, _ in license_scan.TEMPLATES}
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 100])
 def test_token_files_across_blocks(spark, tmp_path, block):
     np.array([5, 5, 9, 9, 7, 7, 7, 7, 9, 1], "<u2").tofile(tmp_path / "a.bin")
