@@ -18,6 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sievework.llm.storage import stored
+
 BLOCK_TOKENS = 4 << 20
 
 
@@ -29,6 +31,20 @@ def _blocks(spark: SparkSession, folder: str, width: int, block_tokens: int) ->
     return cut.select("path", "block", first.alias("first"), F.least(F.lit(block_tokens), F.col("all") - first).alias("tokens"))
 
 
+def block_starts(ends: DataFrame) -> DataFrame:
+    """``path, block, documents, begin, is_last``: how many documents end before each block, and where its first one begins.
+
+    All blocks of a file pass through one task here, so each is one small row without its separators.
+    """
+    last = F.element_at("ends", F.when(F.size("ends") > 0, F.lit(-1)).otherwise(F.lit(None)))
+    in_file = Window.partitionBy("path").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select("path", "block", F.size("ends").alias("found"), last.alias("last")).select(
+        "path", "block", F.coalesce(F.sum("found").over(before), F.lit(0)).alias("documents"),
+        (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("begin"), F.lead("block").over(in_file).isNull().alias("is_last"),
+    )
+
+
 def count_document_tokens(
     spark: SparkSession, folder: str, end_id: int, token_type: str = "<u2", block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
@@ -51,15 +67,8 @@ def count_document_tokens(
 
     found = pa.schema([("path", pa.string()), ("block", pa.int64()), ("stop", pa.int64()), ("ends", pa.list_(pa.int64()))])
     spread = blocks.repartition("path", "block")
-    ends = spread.mapInArrow(run, "path string, block long, stop long, ends array<long>")
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_block = F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull()
-    summed = ends.select(
-        "*",
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        (F.coalesce(F.max(F.element_at("ends", F.when(F.size("ends") > 0, F.lit(-1)).otherwise(F.lit(None)))).over(before), F.lit(-1)) + 1).alias("begin"),
-        last_block.alias("is_last"),
-    )
+    ends = stored(spread.mapInArrow(run, "path string, block long, stop long, ends array<long>"), "separators")
+    summed = ends.join(block_starts(ends), ["path", "block"])
     # The file's end closes what its last separator leaves open.
     open_end = F.col("is_last") & (F.col("stop") > F.coalesce(F.array_max("ends") + 1, F.col("begin")))
     closed = summed.withColumn("ends", F.when(open_end, F.concat("ends", F.array("stop"))).otherwise(F.col("ends")))
