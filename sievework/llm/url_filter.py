@@ -25,16 +25,22 @@ DEFAULT_RULES = (
     ("net/fr/", "block"),
 )
 ORDER = 4
-#: Letters, the digit class 0, five marks, the class of all other characters, start and end.
-SYMBOLS = 36
+#: Printable ASCII without A-Z, the class of all other characters, start and end.
+SYMBOLS = 71
+START, END = "\x02", "\x03"
 SMOOTHING = 2.0
 HOLD_BACK = 5
 
 
+def after_scheme(url: Column) -> Column:
+    """What follows ``://``; empty for null and for text without it."""
+    start = F.instr(url, "://")
+    return F.coalesce(F.when(start > 0, url.substr(start + 3, F.length(url))), F.lit(""))
+
+
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host, A-Z lower-cased, and path; both empty for null and for text without ``://``."""
-    start = F.instr(url, "://")
-    rest = F.coalesce(F.when(start > 0, url.substr(start + 3, F.length(url))), F.lit(""))
+    rest = after_scheme(url)
     return lower_ascii(F.regexp_extract(rest, r"^([^/?#]*)", 1)), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
@@ -50,7 +56,7 @@ def match_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -
 
 def _grams(urls: DataFrame, *keep: str) -> DataFrame:
     """One row per character of ``model_text``, as the character with ORDER characters before it."""
-    padded = F.concat(F.lit("^" * ORDER), F.col("model_text"), F.lit("$"))
+    padded = F.concat(F.lit(START * ORDER), F.col("model_text"), F.lit(END))
     starts = F.sequence(F.lit(1), F.length("model_text") + 1)
     return urls.filter("model_text != ''").select(*keep, F.explode(F.transform(starts, lambda i: F.substring(padded, i, F.lit(ORDER + 1)))).alias("gram"))
 
@@ -101,9 +107,9 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
     """
     host, path = split_url(F.col(url_col))
     parts = pages.withColumn("host", host).withColumn("path", path).withColumn("_found", match_rule(F.col("host"), F.col("path"), rules))
-    text = F.regexp_replace(F.regexp_replace(lower_ascii(F.concat("host", "path")), "[0-9]+", "0"), r"[^a-z0./_-]", "?")
+    text = F.regexp_replace(lower_ascii(after_scheme(F.col(url_col))), "[^!-~]", " ")
     parts = parts.withColumn("model_text", text)
-    # One row per distinct text: addresses that differ only in numbers are judged once.
+    # One row per distinct text: repeated addresses are judged once.
     urls = stored(
         parts.groupBy("model_text").agg(F.count_if(F.col("_found.verdict") == "allow").alias("yes"), F.count_if(F.col("_found.verdict") == "block").alias("no")), "url-texts"
     )

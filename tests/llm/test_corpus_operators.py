@@ -69,6 +69,13 @@ def test_url_rules_and_parts(spark):
     assert [r.verdict for r in rows[:3]] == ["block", "allow", "block"] and {r.verdict for r in rows} == {"allow", "block"}
 
 
+def test_url_scores_see_queries_and_numbers(spark):
+    known = [u for k in range(60) for u in (f"http://a.com/{k}?id=good77", f"http://a.net/es/{k}?id=poor33")]
+    asked = ["http://u.org/x?id=good", "http://u.org/x?id=poor", "http://u.org/77", "http://u.org/33"]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(asked + known)), "page_id long, url string")).orderBy("page_id").limit(4).collect()
+    assert rows[0].url_score > rows[1].url_score and rows[2].url_score > rows[3].url_score
+
+
 @pytest.mark.parametrize("kind", ["json", "tiktoken"])
 def test_packing_round_trip(docs, no_docs, vocabulary, kind):
     from tokenizers import Tokenizer
@@ -188,3 +195,10 @@ def test_token_files_across_blocks(spark, tmp_path, block):
     (tmp_path / "c.bin").touch()
     rows = token_files.count_document_tokens(spark, f"file://{tmp_path}", 9, block_tokens=block).orderBy("path", "document").collect()
     assert [(r.document, r.first_token, r.n_tokens) for r in rows] == [(0, 0, 2), (1, 3, 0), (2, 4, 4), (3, 9, 1), (0, 0, 0)]
+
+
+def test_block_starts_are_small_rows(spark):
+    ends = spark.createDataFrame([("a", 0, 4, [1, 3]), ("a", 1, 8, []), ("a", 2, 9, [8])], "path string, block long, stop long, ends array<long>")
+    starts = token_files.block_starts(ends)
+    assert [tuple(r) for r in starts.orderBy("block").collect()] == [("a", 0, 0, 0, False), ("a", 1, 2, 4, False), ("a", 2, 2, 4, True)]
+    assert not any("array" in kind for _, kind in starts.dtypes)
