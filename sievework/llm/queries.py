@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievework.llm import exact_dedup, html_text, jaccard_join, lattice_score, license_scan, mixing, packing, quality_rules, url_filter
+from sievework.llm import exact_dedup, html_text, jaccard_join, lattice_score, license_scan, mixing, packing, personal_data, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """The licence notices in every document."""
     return license_scan.scan_licenses(_table(spark, tables, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document, by patterns and by a trained tagger."""
+    return personal_data.personal_data_report(_table(spark, tables, "documents"))
