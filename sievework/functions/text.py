@@ -54,6 +54,9 @@ WHITESPACE_CLASS = (
 # optional decimal point (or a leading point), optional short exponent.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,3})?$"
 
+# Digits that fit a 64-bit integer whatever they are.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+
 # H:M or H:M:S with hour 0-23 and minute and second 0-59; extra leading zeros pass.
 TIME_PATTERN = r"^0*([01]?[0-9]|2[0-3]):0*([0-5]?[0-9])(?::0*([0-5]?[0-9]))?$"
 
@@ -98,7 +101,8 @@ def coerce_integer(c: Column | str) -> Column:
     zeros = F.greatest(F.lit(0), F.least(F.lit(25), point - F.length(digits)))  # 25 more digits never fit
     cut = F.concat(sign, F.lit("0"), digits.substr(F.lit(1), F.greatest(F.lit(0), point)), F.repeat(F.lit("0"), zeros))
     value = F.when(digits.rlike("^0*$"), F.lit(0)).otherwise(F.coalesce(c.try_cast("bigint"), cut.try_cast("bigint")))
-    return F.when(c.rlike(NUMERIC_PATTERN), value.cast("bigint"))
+    # Nearly all numbers are a few plain digits, which need none of this.
+    return F.when(c.rlike(PLAIN_INTEGER_PATTERN), c.try_cast("bigint")).when(c.rlike(NUMERIC_PATTERN), value.cast("bigint"))
 
 
 def is_ascii_digits(c: Column | str) -> Column:

@@ -162,14 +162,13 @@ def run_silver_csv(
     variant: str = "full",
     year: int | None = None,
     dry_run: bool = False,
-    multi_line: bool = True,
 ) -> DataFrame:
     """The same job reading real CSV exports from ``<bronze_root>/<dataset>/<variant>``."""
     if (dataset, version) not in PRESETS:
         raise ValueError(f"No silver job for silver/{dataset}/{version}")
     d = check_run_date(run_date)
     path = latest_csv(spark, f"{bronze_root.rstrip('/')}/{dataset}/{variant}")
-    return publish_run(read_csv_strings(spark, path, multi_line), root, dataset, version, d, year, dry_run)
+    return publish_run(read_csv_strings(spark, path), root, dataset, version, d, year, dry_run)
 
 
 def dispatch(

@@ -7,15 +7,18 @@ NULL, quoted commas, doubled quotes and quoted newlines kept intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+import operator
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sievework.functions.text import map_null_tokens
 
-SENTINEL = "__surplus__"
-
 
 def latest_csv(spark: SparkSession, folder: str) -> str:
     """Path of the most recently modified ``*.csv`` directly inside ``folder``.
@@ -42,40 +45,105 @@ def latest_csv(spark: SparkSession, folder: str) -> str:
     return listing[0].path
 
 
-def _reader(spark: SparkSession, multi_line: bool):
+def _reader(spark: SparkSession):
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", multi_line)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
 
 
-def csv_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
-    return _reader(spark, multi_line).csv(path).columns
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    return _reader(spark).csv(path).columns
 
 
-def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A headered CSV with every column as text and null tokens as NULL.
+def _open_blocks(lines: DataFrame) -> set[int]:
+    """Where the blocks begin that start inside a quoted field: an odd number of quotes stands before them."""
+    quotes = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    odd = [r for r in lines.groupBy("block").agg(quotes.alias("odd")).orderBy("block").collect()]
+    before = itertools.accumulate((r.odd for r in odd), operator.xor, initial=0)
+    return {r.block for r, inside in zip(odd, before) if inside}
 
-    Columns come from the file's own header, in file order. A line with more
-    fields than the header fails when it is read (an empty surplus field
-    passes). ``multi_line=False`` allows splitting large files across tasks
-    when no field holds a quoted newline.
-    """
-    names = csv_header(spark, path, multi_line)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(SENTINEL, T.StringType())])
-    raw = _reader(spark, multi_line).schema(schema).option("enforceSchema", True).csv(path)
-    surplus = F.col(SENTINEL)
-    checked = raw.where(
-        F.when(surplus.isNotNull() & (surplus != ""), F.raise_error(F.lit(f"Surplus field values in {path}"))).otherwise(
-            F.lit(True)
-        )
-    )
-    return checked.select(*[map_null_tokens(F.col(f"`{n}`")).alias(n) for n in names])
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``record``: the data records of a headered CSV as text, quoted newlines included; many tasks read a large file.
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A headered CSV with column types inferred from the data, for exploration."""
-    return _reader(spark, multi_line).option("inferSchema", True).csv(path)
+    Spark cuts the file into blocks at any newline. Whether a block begins inside a quoted field follows from the
+    quotes in the blocks before it, so these are counted first (one number per block reaches the driver). Each task
+    then joins the lines of its own records, and only a record that crosses a block's end is put together from
+    pieces. Empty lines between records are skipped.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_block_start").alias("block"))
+    inside = _open_blocks(text)
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``piece`` is 0 for a whole record, 1 for one's beginning and 2 for what follows of it in a later block."""
+        block, held, piece, header = None, [], 0, False
+        schema = pa.schema([("block", pa.int64()), ("piece", pa.int32()), ("record", pa.string())])
+
+        def told(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+        for batch in batches:
+            out = []
+            quotes = pc.count_substring(batch.column(0), '"').to_numpy(zero_copy_only=False)
+            for line, n, at in zip(batch.column(0).to_pylist(), quotes, batch.column(1).to_pylist(), strict=True):
+                if at != block:
+                    if held:
+                        out.append((block, piece or 1, "\n".join(held)))
+                    block, held, header = at, [], at == 0
+                    piece = 2 if at in inside else 0
+                    still_open = at in inside
+                held.append(line)
+                still_open ^= bool(n % 2)
+                if not still_open:
+                    record = "\n".join(held).removesuffix("\r")
+                    if header and record:
+                        header = False
+                    elif record or piece:
+                        out.append((block, piece, record))
+                    held, piece = [], 0
+            if out:
+                yield told(out)
+        if held:
+            yield told([(block, piece or 1, "\n".join(held))])
+
+    joined = text.mapInArrow(join_lines, "block long, piece int, record string")
+    if not inside:
+        return joined.select("record")
+    begun = F.count_if(F.col("piece") == 1).over(Window.orderBy("block", F.col("piece").desc()))
+    crossing = joined.where("piece > 0").withColumn("begun", begun).groupBy("begun").agg(F.array_sort(F.collect_list(F.struct("block", "record"))).alias("pieces"))
+    return joined.where("piece = 0").select("record").unionByName(crossing.select(F.array_join("pieces.record", "\n").alias("record")))
+
+
+def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV with every column as text and null tokens as NULL.
+
+    Columns come from the file's own header, in file order. A record with more fields than the header fails when it
+    is read, whichever of them holds text; a bare trailing comma passes. Missing fields are NULL.
+    """
+    names = csv_header(spark, path)
+    field_text = r'(?:"(?:[^"]|"")*+"[^,]*+|[^,"][^,]*+|)'
+    surplus = F.regexp_extract("record", rf"^{field_text}(?:,{field_text}){{{len(names) - 1}}},([\s\S]*)$", 1)
+    # Most records have no more commas than they should, and need no closer look.
+    commas = F.length("record") - F.length(F.replace("record", F.lit(","), F.lit("")))
+    failed = F.when((commas >= len(names)) & (surplus != ""), F.raise_error(F.lit(f"Surplus field values in {path}"))).otherwise(F.lit(True))
+    columns = ", ".join(f"c{k} string" for k in range(len(names)))
+    options = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = csv_records(spark, path).where(failed).select(F.from_csv("record", F.lit(columns), options).alias("f"))
+    return parsed.select(*[map_null_tokens(F.col(f"f.c{k}")).alias(n) for k, n in enumerate(names)])
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV with the column types that Spark infers from all its values, for exploration."""
+    return _reader(spark).option("inferSchema", True).csv(path)
+
+
+def inferred_types(spark: SparkSession, path: str) -> DataFrame:
+    """``column_name, inferred_type, values``: the type that each column of a CSV is read with, and how many values it has."""
+    read = read_csv_inferred(spark, path)
+    counts = read.agg(*[F.count(F.col(f"`{n}`")).alias(f"c{k}") for k, n in enumerate(read.columns)])
+    rows = [F.struct(F.lit(n).alias("column_name"), F.lit(kind).alias("inferred_type"), F.col(f"c{k}").alias("values")) for k, (n, kind) in enumerate(read.dtypes)]
+    return counts.select(F.inline(F.array(*rows)))
