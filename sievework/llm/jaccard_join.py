@@ -160,7 +160,7 @@ def _profiles(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
 
 
 def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
-    """``id, shingles`` of the documents in ``wanted``. Texts are read again, but only wanted ones are moved."""
+    """``id, shingles, label`` of the documents in ``wanted`` (``id, label``). Texts are read again, but only wanted ones are moved."""
     cell = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = wanted.select(cell.alias("cell")).groupBy(F.floor(F.col("cell") / 32).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(cell % 32 as int))")).alias("bits")
@@ -179,7 +179,7 @@ def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "shingles"])
 
     texts = docs.filter("id is not null").withColumn("cell", cell)
-    return texts.mapInArrow(run, f"id {docs.dtypes[0][1]}, shingles array<long>").join(broadcast_if_small(wanted), "id", "left_semi")
+    return texts.mapInArrow(run, f"id {docs.dtypes[0][1]}, shingles array<long>").join(broadcast_if_small(wanted), "id")
 
 
 def spanning_links(ids: np.ndarray, typical: np.ndarray, near: Callable[[int], np.ndarray]) -> list[tuple]:
@@ -250,9 +250,12 @@ def link_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray]
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(low, high)`` that may be similar by the sizes and sketches of their sets."""
     for side in ("low", "high"):
-        facts = sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        facts = sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"), F.col("fine").alias(f"fine_{side}"))
         pairs = pairs.join(facts, side)
-    differ = F.aggregate(F.zip_with("sketch_low", "sketch_high", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
+    # Sets of about one size have finer sketches of one length.
+    finer = F.size("fine_low") == F.size("fine_high")
+    a, b = (F.when(finer, F.col(f"fine_{side}")).otherwise(F.col(f"sketch_{side}")) for side in ("low", "high"))
+    differ = F.aggregate(F.zip_with(a, b, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
     n, m = F.col("n_low"), F.col("n_high")
     fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
     return pairs.filter(fits).select("low", "high")
@@ -279,15 +282,24 @@ def _crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(met.groupBy("signature", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}"))
 
 
-def _crowd_links(crowds: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the similar documents of each crowd."""
+def _crowd_links(shingles: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the similar documents of each crowd; ``shingles`` has ``id, label, shingles``.
+
+    Each set moves once, to its crowd. Only crowds too large for one comparison are dealt into several blocks.
+    """
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s) for s in block["shingles"]]
         return pd.DataFrame(link_sets(block["id"].to_numpy(), sets, percent), columns=["src", "dst"])
 
-    kind = dict(crowds.dtypes)["id"]
-    return _met_in_blocks(crowds.join(shingles.select("id", F.size("shingles").alias("n_shingles")), "id"), "label").join(shingles, "id").groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
+    kind = dict(shingles.dtypes)["id"]
+    weight = F.sum(F.greatest(F.size("shingles"), F.lit(LEAST)))
+    large = stored(shingles.groupBy("label").agg(F.ceil(weight / BLOCK).alias("blocks")).filter("blocks > 1"), "large-crowds")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = shingles.join(broadcast_if_small(large), "label", "left").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    met = met.select("label", "id", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return met.groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -323,14 +335,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = stored(_possible(pairs, sets, percent), "candidate-pairs")
     crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id", "n_shingles"), sets, percent), "crowds")
 
-    wanted = stored(pairs.select(F.col("low").alias("id")).union(pairs.select("high")).union(crowds.select("id")).distinct(), "candidates")
-    shingles = stored(_sets_of(slim, size, wanted), "candidate-sets")
-    both = broadcast_if_small(pairs).join(shingles.select(F.col("id").alias("low"), F.col("shingles").alias("a")), "low").join(
-        shingles.select(F.col("id").alias("high"), F.col("shingles").alias("b")), "high"
-    )
-    fits = 100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))
-    near = both.withColumn("shared", F.size(F.array_intersect("a", "b"))).filter(fits).select(F.col("low").alias("src"), F.col("high").alias("dst"))
-    groups = connected_components(near.union(_crowd_links(crowds, shingles, percent)))
+    # Whatever may be linked, directly or through others, is one crowd, and is compared in one place.
+    together = connected_components(pairs.select(F.col("low").alias("src"), F.col("high").alias("dst")).union(crowds.select("id", "label")))
+    shingles = stored(_sets_of(slim, size, stored(together, "candidates")), "candidate-sets")
+    groups = connected_components(_crowd_links(shingles, percent))
 
     # One join over all documents, so that Spark can split a large group of copies.
     found = sets.select("set_id", "id").join(groups, "id", "left").select("set_id", F.coalesce("label", "id").alias("component"))

@@ -28,6 +28,8 @@ from sievework.llm.storage import stored
 from sievework.llm.words import _BASE, _BYTE_CODE, Texts, chunks, mix
 
 ROUNDS = 3
+#: The most common words, whose counts and scores every task is sent (6 MB).
+FREQUENT = 1 << 18
 #: Bytes of words whose lattices are worked on at once; a longer word is taken alone.
 BATCH_BYTES = 1 << 17
 
@@ -208,15 +210,57 @@ def _score_words(words: DataFrame, model: Lattice) -> DataFrame:
     return words.select(F.xxhash64("word").alias("key"), "count", "word").mapInArrow(run, "key long, count long, log_p double")
 
 
+def _sums(doc: np.ndarray, word: np.ndarray, count: np.ndarray, log_p: np.ndarray, docs: int) -> list[np.ndarray]:
+    """Per document: its words that training has, and the sums of both models' logarithms over all its words."""
+    values = count > 0, np.log10(count + 0.1), log_p / np.log(10)
+    return [np.bincount(doc, x[word], docs).astype(float) for x in values]
+
+
+def _add_frequent(split: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each chunk with the sums over its frequent words, and the words that are still open.
+
+    The FREQUENT most common words make up most of a text. Every task has their counts and scores, so only the rarer
+    words need a join.
+    """
+    top = scored.orderBy(F.col("count").desc(), "key").limit(FREQUENT).toArrow().sort_by("key")
+    shared = split.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in ("key", "count", "log_p")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, log_p = shared.value
+        for batch in batches:
+            rows = []
+            for n_words, numbers, own in zip(*batch.columns[3:], strict=True):
+                n_words, own = n_words.values.to_numpy(), own.values.to_numpy()
+                word = np.frombuffer(pa.decompress(numbers.as_py(), 4 * int(n_words.sum()), "zstd", asbytes=True), "<i4")
+                doc = np.repeat(np.arange(len(n_words), dtype="<i4"), n_words)
+                at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
+                known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+                seen = known[word]
+                sums = _sums(doc[seen], word[seen], counts[at], log_p[at], len(n_words)) if seen.any() else [np.zeros(len(n_words))] * 3
+                packed = [pa.compress(x[~seen].tobytes(), "zstd", asbytes=True) for x in (doc, word)]
+                places = np.flatnonzero(~known)
+                rows.append([*sums, int((~seen).sum()), *packed, places, own[places]])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *(pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True))], names=names)
+
+    keyed = split.select("chunk", "ids", "held", "n_words", "numbers", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"))
+    longs, doubles = pa.list_(pa.int64()), pa.list_(pa.float64())
+    kinds = [doubles, doubles, doubles, pa.int64(), pa.binary(), pa.binary(), longs, longs]
+    names = ["chunk", "ids", "held", "n_words", "n_known", "log_sum", "score", "open", "open_doc", "open_word", "places", "keys"]
+    first = f"chunk long, ids {dict(split.dtypes)['ids']}, held array<boolean>, n_words array<long>"
+    schema = f"{first}, n_known array<double>, log_sum array<double>, score array<double>, open long, open_doc binary, open_word binary, places array<long>, keys array<long>"
+    return keyed.mapInArrow(run, schema)
+
+
 def _add_up(chunk: pa.Table, words: pa.Table) -> dict[str, object]:
-    """Sums over the words of each document of one chunk, given the count and log probability of the chunk's words."""
-    n_words = chunk["n_words"][0].values.to_numpy()
-    numbers = np.frombuffer(pa.decompress(chunk["numbers"][0].as_py(), 4 * int(n_words.sum()), "zstd", asbytes=True), "<i4")
-    doc, count, log_p = np.repeat(np.arange(len(n_words)), n_words), np.zeros(words.num_rows), np.zeros(words.num_rows)
-    if words.num_rows:
+    """The sums of each document of one chunk, once the counts and log probabilities of its rarer words are there."""
+    n_words, left = chunk["n_words"][0].values.to_numpy(), chunk["open"][0].as_py()
+    sums = [chunk[c][0].values.to_numpy() for c in ("n_known", "log_sum", "score")]
+    if left:
+        doc, word = (np.frombuffer(pa.decompress(chunk[c][0].as_py(), 4 * left, "zstd", asbytes=True), "<i4") for c in ("open_doc", "open_word"))
         place = words["place"].to_numpy()
+        count, log_p = np.zeros(place.max() + 1), np.zeros(place.max() + 1)
         count[place], log_p[place] = words["count"].to_numpy(), words["log_p"].to_numpy()
-    sums = [np.bincount(doc, x[numbers], len(n_words)).astype(float) for x in (count > 0, np.log10(count + 0.1), log_p / np.log(10))]
+        sums = [a + b for a, b in zip(sums, _sums(doc, word, count, log_p, len(n_words)), strict=True)]
     return {"id": chunk["ids"][0].values, "held_out": chunk["held"][0].values, "n_words": n_words, "n_known": sums[0].astype(np.int64), "log_sum": sums[1], "score": sums[2]}
 
 
@@ -235,10 +279,12 @@ def score_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", t
     known, total = words.filter("count > 0").agg(F.count("*"), F.sum("count")).first()
     train_tokens, distinct = int(total or 0) + ends, known + (ends > 0)
     model = train(words, ends, read_pieces(vocabulary_path))
-    places = split.selectExpr("chunk", "posexplode(words) as (place, word)").select(F.col("chunk").alias("owner"), "place", F.xxhash64("word").alias("key"))
-    found = places.join(_score_words(words, model), "key").select("owner", "place", "count", "log_p")
+    scored = stored(_score_words(words, model), "word-scores")
+    summed = stored(_add_frequent(split, scored), "frequent-words")
+    places = summed.selectExpr("chunk as owner", "inline(arrays_zip(places, keys)) as (place, key)")
+    found = places.join(scored, "key").select("owner", "place", "count", "log_p")
     schema = f"id {slim.dtypes[0][1]}, held_out boolean, n_words long, n_known long, log_sum double, score double"
-    rows = split.select("chunk", "ids", "held", "n_words", "numbers").groupBy("chunk").cogroup(found.groupBy("owner")).applyInArrow(
+    rows = summed.drop("places", "keys").groupBy("chunk").cogroup(found.groupBy("owner")).applyInArrow(
         lambda chunk, own: pa.table(_add_up(chunk, own)), schema
     )
     n_tokens, below = F.col("n_words") + 1, float(np.log10(train_tokens + 0.1 * (distinct + 1)))

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sievework.llm.storage import stored
+from sievework.llm.storage import broadcast_if_small, stored
 
 BLOCK_TOKENS = 4 << 20
 
@@ -68,12 +68,11 @@ def count_document_tokens(
     found = pa.schema([("path", pa.string()), ("block", pa.int64()), ("stop", pa.int64()), ("ends", pa.list_(pa.int64()))])
     spread = blocks.repartition("path", "block")
     ends = stored(spread.mapInArrow(run, "path string, block long, stop long, ends array<long>"), "separators")
-    summed = ends.join(block_starts(ends), ["path", "block"])
+    summed = ends.join(broadcast_if_small(block_starts(ends)), ["path", "block"])
     # The file's end closes what its last separator leaves open.
     open_end = F.col("is_last") & (F.col("stop") > F.coalesce(F.array_max("ends") + 1, F.col("begin")))
     closed = summed.withColumn("ends", F.when(open_end, F.concat("ends", F.array("stop"))).otherwise(F.col("ends")))
-    begins = F.concat(F.array("begin"), F.transform("ends", lambda e: e + 1))
-    return closed.select("path", "documents", begins.alias("begins"), F.posexplode("ends").alias("k", "end")).select(
-        "path", (F.col("documents") + F.col("k")).alias("document"), F.col("begins")[F.col("k")].alias("first_token"),
-        (F.col("end") - F.col("begins")[F.col("k")]).alias("n_tokens"),
-    )
+    # Starts and ends lie side by side, so that no document's row holds those of others.
+    begins = F.slice(F.concat(F.array("begin"), F.transform("ends", lambda e: e + 1)), F.lit(1), F.size("ends"))
+    found = closed.select("path", "documents", F.posexplode(F.arrays_zip(begins.alias("begin"), F.col("ends").alias("end"))).alias("k", "d"))
+    return found.select("path", (F.col("documents") + F.col("k")).alias("document"), F.col("d.begin").alias("first_token"), (F.col("d.end") - F.col("d.begin")).alias("n_tokens"))

@@ -202,3 +202,17 @@ def test_block_starts_are_small_rows(spark):
     starts = token_files.block_starts(ends)
     assert [tuple(r) for r in starts.orderBy("block").collect()] == [("a", 0, 0, 0, False), ("a", 1, 2, 4, False), ("a", 2, 2, 4, True)]
     assert not any("array" in kind for _, kind in starts.dtypes)
+
+
+def test_many_short_documents_in_one_block(spark, tmp_path):
+    ids = np.tile(np.array([5, 6, 7, 0], "<u2"), 60_000)
+    ids.tofile(tmp_path / "short.bin")
+    found = token_files.count_document_tokens(spark, f"file://{tmp_path}", 0).selectExpr("count(*)", "sum(n_tokens)", "max(document)", "max(first_token)").first()
+    assert tuple(found) == (60_000, 180_000, 59_999, 4 * 59_999)
+
+
+def test_frequent_words_are_scored_like_others(docs, vocabulary, monkeypatch):
+    score = lambda: sorted((r.doc_id, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in lattice_score.score_texts(docs, vocabulary).collect())
+    joined = score()
+    monkeypatch.setattr(lattice_score, "FREQUENT", 1)
+    assert score() == joined
