@@ -24,6 +24,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements without main text, skipped whole.
 SKIPPED = {"script", "style", "title", "noscript", "template", "iframe", "object", "svg", "select", "button", "textarea"}
+#: Those of them that pages often leave open.
+UNCLOSED = {"object", "select", "button"}
 #: Elements that do not begin a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label link mark meta q s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Start tags that end an open element of the same set, up to the element that holds them.
@@ -55,6 +57,22 @@ class Block:
         self.parent, self.tag, self.attributes, self.text, self.linked = parent, tag, attributes, [], 0
 
 
+def skipped_to(page: str, at: int, tag: str, parent: str) -> int:
+    """Where the page goes on after an element to skip whose start tag ends at ``at``.
+
+    A button, list or object whose end tag is missing, or follows the next one's start, ends with the element that
+    holds it. Anything else without an end tag takes the rest of the page, as in browsers.
+    """
+    end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+    if tag in UNCLOSED:
+        limit = end.start() if end else len(page)
+        again = re.compile(rf"<{tag}\b", re.I).search(page, at, limit)
+        if again or not end:
+            outer = re.compile(rf"</{re.escape(parent)}\b", re.I).search(page, at)
+            return min(again.start() if again else len(page), outer.start() if outer else len(page))
+    return end.end() if end else len(page)
+
+
 def read_blocks(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """The block elements, parents first, and runs of text in page order with the block that each belongs to."""
     blocks, runs, open_blocks, links, at = [Block(-1, "html", "")], [], [0], 0, 0
@@ -74,9 +92,8 @@ def read_blocks(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
         if not tag or tag == "html":
             continue
         if tag in SKIPPED:
-            if not closes:
-                end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not closes and not (tag == "svg" and match[0].endswith("/>")):
+                at = skipped_to(page, at, tag, blocks[open_blocks[-1]].tag)
         elif tag in INLINE:
             links = max(0, links + (-1 if closes else 1)) if tag == "a" else links
             if tag == "br":

@@ -58,7 +58,8 @@ def pack(
     tokens = stored(encode_partitions(docs, tokenizer_path, end_id, id_col, text_col), "token-partitions")
     totals = tokens.groupBy("part").agg(F.sum("length").alias("total"))
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")  # one row for each partition
-    placed = tokens.join(totals.select("part", before.alias("base")), "part").select("id", (F.col("base") + F.col("start")).alias("at"), "ids")
+    # With one row for each partition the totals are small at any size, and the tokens needn't move.
+    placed = tokens.join(F.broadcast(totals.select("part", before.alias("base"))), "part").select("id", (F.col("base") + F.col("start")).alias("at"), "ids")
     width = tokenizer(tokenizer_path).width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

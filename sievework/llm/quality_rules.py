@@ -146,7 +146,7 @@ def judge_texts(column: pa.Array, rules: tuple[Rule, ...]) -> dict[str, np.ndarr
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """One row per document: the id, the measures, ``base_failed``, ``kept`` and ``rejected_by``.
+    """One row per document: the id, the measures, ``base_failed`` and ``kept``.
 
     A text fails at once with fewer than 50 words or when more than half of its words lie in repeated
     windows. A null text has no words, so it fails. Rows are judged one by one: repeated rows and ids
@@ -165,7 +165,8 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     names = ["id", *MEASURES, "base_failed", "kept", "rejected_by"]
     kind = dict(docs.dtypes)[id_col]
     schema = f"id {kind}, {', '.join(f'{m} long' for m in MEASURES)}, base_failed boolean, kept boolean, rejected_by string"
-    return docs.select(id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    # Which rule came first depends on their measured times, so it isn't told.
+    return docs.select(id_col, text_col).mapInArrow(run, schema).drop("rejected_by").withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

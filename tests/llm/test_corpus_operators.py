@@ -216,3 +216,20 @@ def test_frequent_words_are_scored_like_others(docs, vocabulary, monkeypatch):
     joined = score()
     monkeypatch.setattr(lattice_score, "FREQUENT", 1)
     assert score() == joined
+
+
+@pytest.mark.parametrize("element", ["<svg/>", '<svg class="x" />', "<button>Go", "<select><option>1", "<button>Go<button>Stop", "<svg><path/></svg>", "<button><div>Go</div></button>"])
+def test_text_after_skipped_elements_stays(element):
+    _, runs = html_text.read_blocks(f"<body><div>{element}</div><p>after</p><button>x</button><p>end</p></body>")
+    assert "".join(text for _, text in runs) == "afterend"
+
+
+def test_end_of_text_mark_has_its_own_id(vocabulary):
+    texts = ["a<|endoftext|> b", "<|endoftext|>", "x\n\ny<|endoftext|><|endoftext|>", "plain words", "w" * 500]
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(vocabulary)
+    for path in (vocabulary, vocabulary.replace(".json", ".tiktoken")):
+        coder = packing.tokenizer(path)
+        assert [np.frombuffer(ids, coder.width).tolist() for ids in coder.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+        assert max(map(len, coder.memory)) <= 64
