@@ -160,7 +160,7 @@ def _profiles(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
 
 
 def _sets_of(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
-    """``id, shingles, label`` of the documents in ``wanted`` (``id, label``). Texts are read again, but only wanted ones are moved."""
+    """``id, shingles, label, kind`` of the documents in ``wanted`` (``id, label, kind``). Texts are read again, but only wanted ones are moved."""
     cell = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = wanted.select(cell.alias("cell")).groupBy(F.floor(F.col("cell") / 32).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(cell % 32 as int))")).alias("bits")
@@ -283,9 +283,9 @@ def _crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _crowd_links(shingles: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the similar documents of each crowd; ``shingles`` has ``id, label, shingles``.
+    """Links that connect the similar documents of each crowd; ``shingles`` has ``id, label, kind, shingles``.
 
-    Each set moves once, to its crowd. Only crowds too large for one comparison are dealt into several blocks.
+    Each set moves once, to its group, which ``label`` and ``kind`` name. Only crowds too large for one comparison are dealt into several blocks.
     """
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
@@ -294,12 +294,12 @@ def _crowd_links(shingles: DataFrame, percent: int) -> DataFrame:
 
     kind = dict(shingles.dtypes)["id"]
     weight = F.sum(F.greatest(F.size("shingles"), F.lit(LEAST)))
-    large = stored(shingles.groupBy("label").agg(F.ceil(weight / BLOCK).alias("blocks")).filter("blocks > 1"), "large-crowds")
+    large = stored(shingles.groupBy("label", "kind").agg(F.ceil(weight / BLOCK).alias("blocks")).filter("blocks > 1"), "large-crowds")
     blocks = F.coalesce("blocks", F.lit(1))
-    dealt = shingles.join(broadcast_if_small(large), "label", "left").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    dealt = shingles.join(broadcast_if_small(large), ["label", "kind"], "left").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    met = met.select("label", "id", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return met.groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
+    met = met.select("label", "kind", "id", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return met.groupBy("label", "kind", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -335,10 +335,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = stored(_possible(pairs, sets, percent), "candidate-pairs")
     crowds = stored(_crowds(more.filter(F.col("size") > FREQUENT).select("signature", "id", "n_shingles"), sets, percent), "crowds")
 
-    # Whatever may be linked, directly or through others, is one crowd, and is compared in one place.
-    together = connected_components(pairs.select(F.col("low").alias("src"), F.col("high").alias("dst")).union(crowds.select("id", "label")))
-    shingles = stored(_sets_of(slim, size, stored(together, "candidates")), "candidate-sets")
-    groups = connected_components(_crowd_links(shingles, percent))
+    # A few documents that pairs connect are compared in one place, to which each set moves once. Long chains of
+    # pairs would meet far more of each other there than the pairs say, so those are joined pair by pair.
+    chains = stored(connected_components(pairs.select(F.col("low").alias("src"), F.col("high").alias("dst"))), "pair-groups")
+    short = chains.groupBy("label").count().filter(F.col("count") <= FREQUENT).select("label", F.lit("pairs").alias("kind"))
+    marked = stored(chains.join(short, "label", "left").select("id", "label", F.coalesce("kind", F.lit("chain")).alias("kind")), "marked-pairs")
+    wanted = stored(marked.union(crowds.select("id", "label", F.lit("crowd"))), "candidates")
+    shingles = stored(_sets_of(slim, size, wanted), "candidate-sets")
+    chained = shingles.filter("kind = 'chain'")
+    listed = stored(pairs.join(marked.filter("kind = 'chain'").select(F.col("id").alias("low")), "low", "left_semi"), "chained-pairs")
+    both = broadcast_if_small(listed).join(chained.select(F.col("id").alias("low"), F.col("shingles").alias("a")), "low").join(
+        chained.select(F.col("id").alias("high"), F.col("shingles").alias("b")), "high"
+    )
+    fits = 100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))
+    near = both.withColumn("shared", F.size(F.array_intersect("a", "b"))).filter(fits).select(F.col("low").alias("src"), F.col("high").alias("dst"))
+    groups = connected_components(near.union(_crowd_links(shingles.filter("kind != 'chain'"), percent)))
 
     # One join over all documents, so that Spark can split a large group of copies.
     found = sets.select("set_id", "id").join(groups, "id", "left").select("set_id", F.coalesce("label", "id").alias("component"))
