@@ -151,11 +151,14 @@ def test_scores_do_not_depend_on_batches(spark, vocabulary):
 
 
 def test_a_chunk_is_added_up_from_its_own_words():
-    numbers = pa.compress(np.array([1, 0, 1], "<i4").tobytes(), "zstd", asbytes=True)
-    chunk = pa.table({"ids": [[7, 8]], "held": [[False, True]], "n_words": [[2, 1]], "numbers": [numbers]})
+    pack = lambda x: pa.compress(np.array(x, "<i4").tobytes(), "zstd", asbytes=True)
+    chunk = pa.table({
+        "ids": [[7, 8]], "held": [[False, True]], "n_words": [[2, 3]], "open": [3], "open_doc": [pack([0, 0, 1])], "open_word": [pack([1, 0, 1])],
+        "n_known": [[0.0, 2.0]], "log_sum": [[0.0, 5.0]], "score": [[0.0, -4.0]],
+    })
     got = lattice_score._add_up(chunk, pa.table({"place": [1, 0], "count": [9, 0], "log_p": np.log([0.1, 0.01])}))
-    assert got["id"].to_pylist() == [7, 8] and got["n_known"].tolist() == [1, 1]
-    assert got["score"] == pytest.approx([-3, -1]) and got["log_sum"] == pytest.approx([np.log10(9.1) - 1, np.log10(9.1)])
+    assert got["id"].to_pylist() == [7, 8] and got["n_known"].tolist() == [1, 3]
+    assert got["score"] == pytest.approx([-3, -5]) and got["log_sum"] == pytest.approx([np.log10(9.1) - 1, np.log10(9.1) + 5])
 
 
 def test_main_text(spark):
