@@ -4,21 +4,29 @@ The first pass counts how many rows fall into each cell of a Bloom filter with
 two hash functions and keeps the cells that were hit more than once. In the
 second pass, a row with a cell that was hit once cannot have a copy: it goes
 straight to the output. Only the other rows are shuffled and compared exactly.
+
+A filter has a fixed largest size. More rows than it can tell apart are dealt
+into slices by their keys' hashes, and each slice gets a filter of its own.
 """
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sievework.llm.storage import stored
+from sievework.session import fresh_root
 
 HASHES = 2
-WORD_BITS = 32
-#: Cells of one hash function. The largest filter has HASHES * MAX_CELLS / WORD_BITS words, 16 MB, and may be broadcast.
-MIN_CELLS, MAX_CELLS = 1 << 16, 1 << 24
+WORD_BITS = 64
+#: Cells of one hash function. The largest filter has HASHES * MAX_CELLS / WORD_BITS rows, two million, and may be broadcast.
+MIN_CELLS, MAX_CELLS = 1 << 16, 1 << 26
+#: With so many cells a row at least, 1.4 % of rows without a copy are flagged at most.
+LEAST_CELLS = 8
 
 
 def lower_ascii(text: Column) -> Column:
@@ -42,14 +50,26 @@ def repeated_cells(keys: DataFrame, key: str, cells: int) -> DataFrame:
     )
 
 
-def flag_possible_repeats(df: DataFrame, key: str, flag: str = "may_repeat") -> DataFrame:
+def flag_possible_repeats(df: DataFrame, key: str, flag: str = "may_repeat", max_cells: int = MAX_CELLS) -> DataFrame:
     """Add a boolean column that is false only where no other row has the same ``key``.
 
-    ``df`` is read twice. The filter has 32 cells a row up to a fixed limit; beyond it, more rows
-    are flagged without need, but none is missed.
+    ``df`` is read twice. Where it has more rows than one filter can tell apart, it is first written
+    in slices, without a shuffle, and the slices are flagged in turn, so one filter is in memory at a time.
     """
     rows = df.count()
-    cells = min(MAX_CELLS, max(MIN_CELLS, 1 << (32 * rows).bit_length()))
+    slices = max(1, math.ceil(LEAST_CELLS * rows / max_cells))
+    cells = min(max_cells, max(MIN_CELLS, 1 << (32 * rows // slices).bit_length()))
+    if slices == 1:
+        return _flag_slice(df, key, flag, cells)
+    dealt, flagged = (fresh_root(df.sparkSession, name) for name in ("bloom-slices", "bloom-flagged"))
+    df.withColumn("_slice", F.pmod(F.xxhash64(key, F.lit(HASHES)), F.lit(slices))).write.partitionBy("_slice").parquet(dealt)
+    for i in range(slices):
+        part = df.sparkSession.read.schema(StructType([*df.schema, StructField("_slice", LongType())])).parquet(dealt).filter(F.col("_slice") == i).drop("_slice")
+        _flag_slice(part, key, flag, cells).write.parquet(f"{flagged}/{i}")
+    return df.sparkSession.read.schema(StructType([*df.schema, StructField(flag, BooleanType())])).parquet(f"{flagged}/*")
+
+
+def _flag_slice(df: DataFrame, key: str, flag: str, cells: int) -> DataFrame:
     words = stored(repeated_cells(df, key, cells), "bloom")
     flagged, hits = df, []
     for i in range(HASHES):

@@ -194,9 +194,12 @@ def main_text(page: str | None, model: tuple[np.ndarray, np.ndarray]) -> str:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", model: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
-    """``pages`` with ``text`` and ``n_chars`` in place of the html column. Null and empty pages have an empty text."""
+    """``pages`` with ``text`` and ``n_chars`` in place of the html column and of columns with these names.
+
+    Null and empty pages have an empty text.
+    """
     model = model or default_model()
-    rest = [c for c in pages.columns if c != html_col]
+    rest = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

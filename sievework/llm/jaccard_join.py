@@ -359,7 +359,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that another one stands for: of each group the smallest id stays."""
+    """The documents without those that another one stands for: of each group the smallest id stays.
+
+    Documents without words, with a null text or with a null id all stay, as do all rows of an id that stays.
+    """
     groups = similar_groups(docs, id_col, text_col)
     extra = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(extra, id_col, "left_anti").select(*docs.columns)

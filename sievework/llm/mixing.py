@@ -126,7 +126,13 @@ def mix_report(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
+    """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``.
+
+    Documents without words are taken like others, as they fill nothing. A null source is a source of its
+    own, and rows that repeat an id and a text are taken together. An empty table gives an empty mix.
+    """
     slim = stored(with_draw(docs.select("doc_id", "source", "text"), seed).drop("text"), "mix-draws")
-    taken = times_taken(with_draw(docs, seed), stored(mixing_plan(slim), "mix-plan"))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*docs.columns)
+    # Each row travels as one value, so that no column of it can clash with the plan's.
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
+    taken = times_taken(with_draw(rows, seed), stored(mixing_plan(slim), "mix-plan"))
+    return taken.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select("_row.*")

@@ -84,6 +84,11 @@ def _long_words(texts: Texts) -> np.ndarray:
     return (mean > 14) | (mean < 2)
 
 
+#: A text fails with fewer than 50 words or when more than half of its words lie in repeated windows.
+BASE_RULES = (
+    Rule("few_words", lambda t: np.diff(t.first) < 50),
+    Rule("repeated_words", lambda t: 100 * repeated_words(t) > 50 * np.diff(t.first)),
+)
 #: What the cascade rejects beyond the basic measures: a symbol for every four words, digits outweigh letters,
 #: most lines repeat, or words have an impossible mean length.
 RULES = (
@@ -170,13 +175,17 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    chosen, at = ordered(rules, measure_rules(docs, text_col, rules)), docs.columns.index(text_col)
+    """The documents that pass, with all their columns.
+
+    All rules, the basic ones too, form one cascade, so a text is measured only until its first failure.
+    Null and empty texts fail. Rows are judged one by one: repeated rows stay or go together.
+    """
+    every = BASE_RULES + rules
+    chosen, at = ordered(every, measure_rules(docs, text_col, every)), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = judge_texts(batch.column(at), chosen)
-            good = [not f and r is None for f, r in zip(found["base_failed"], found["rejected_by"], strict=True)]
-            yield batch.filter(pa.array(good, pa.bool_()))
+            good = [cascade(part, np.ones(len(part), bool), chosen) < 0 for _, part in chunks(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *good])))
 
     return docs.mapInArrow(run, docs.schema)

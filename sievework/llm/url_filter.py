@@ -55,10 +55,10 @@ def match_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -
 
 
 def _grams(urls: DataFrame, *keep: str) -> DataFrame:
-    """One row per character of ``model_text``, as the character with ORDER characters before it."""
-    padded = F.concat(F.lit(START * ORDER), F.col("model_text"), F.lit(END))
-    starts = F.sequence(F.lit(1), F.length("model_text") + 1)
-    return urls.filter("model_text != ''").select(*keep, F.explode(F.transform(starts, lambda i: F.substring(padded, i, F.lit(ORDER + 1)))).alias("gram"))
+    """One row per character of ``_address``, as the character with ORDER characters before it."""
+    padded = F.concat(F.lit(START * ORDER), F.col("_address"), F.lit(END))
+    starts = F.sequence(F.lit(1), F.length("_address") + 1)
+    return urls.filter("_address != ''").select(*keep, F.explode(F.transform(starts, lambda i: F.substring(padded, i, F.lit(ORDER + 1)))).alias("gram"))
 
 
 def _levels(df: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _levels(df: DataFrame) -> DataFrame:
 def gram_ratios(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(gram, ratio)``: log P(character | context) under the accepted less that under the rejected addresses.
 
-    ``training`` has ``model_text`` and ``accepted``; ``wanted`` has the grams to be judged.
+    ``training`` has ``_address`` and ``accepted``; ``wanted`` has the grams to be judged.
     """
     seen = _grams(training, "accepted").groupBy("gram").agg(
         F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")
@@ -103,25 +103,27 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
 
     The rule's verdict holds where a rule fits. Elsewhere an address is allowed if its score reaches the
     threshold. A null address, one without ``://``, and every undecided one where the rules leave only one
-    kind of training addresses, are allowed: nothing speaks against them.
+    kind of training addresses, are allowed: nothing speaks against them. Columns of ``pages`` that have
+    one of the new names are replaced.
     """
+    pages = pages.drop(*({"host", "path", "rule", "verdict", "url_score"} - {url_col}))
     host, path = split_url(F.col(url_col))
     parts = pages.withColumn("host", host).withColumn("path", path).withColumn("_found", match_rule(F.col("host"), F.col("path"), rules))
     text = F.regexp_replace(lower_ascii(after_scheme(F.col(url_col))), "[^!-~]", " ")
-    parts = parts.withColumn("model_text", text)
+    parts = parts.withColumn("_address", text)
     # One row per distinct text: repeated addresses are judged once.
     urls = stored(
-        parts.groupBy("model_text").agg(F.count_if(F.col("_found.verdict") == "allow").alias("yes"), F.count_if(F.col("_found.verdict") == "block").alias("no")), "url-texts"
+        parts.groupBy("_address").agg(F.count_if(F.col("_found.verdict") == "allow").alias("yes"), F.count_if(F.col("_found.verdict") == "block").alias("no")), "url-texts"
     )
     labelled = urls.filter("yes != no").withColumn("accepted", F.col("yes") > F.col("no"))
-    held = F.pmod(F.xxhash64("model_text"), F.lit(HOLD_BACK)) == 0
-    grams = _grams(urls, "model_text")
+    held = F.pmod(F.xxhash64("_address"), F.lit(HOLD_BACK)) == 0
+    grams = _grams(urls, "_address")
     scores = stored(
-        grams.join(gram_ratios(labelled.filter(~held), grams), "gram").groupBy("model_text").agg(F.avg("ratio").alias("url_score")), "url-scores"
+        grams.join(gram_ratios(labelled.filter(~held), grams), "gram").groupBy("_address").agg(F.avg("ratio").alias("url_score")), "url-scores"
     )
     kinds = labelled.agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).first()
-    threshold = _threshold(labelled.filter(held).join(scores.withColumnRenamed("url_score", "score"), "model_text"))
+    threshold = _threshold(labelled.filter(held).join(scores.withColumnRenamed("url_score", "score"), "_address"))
     fits = F.lit(True) if 0 in (kinds["yes"], kinds["no"]) else F.coalesce(F.col("url_score") >= threshold, F.lit(True))
-    judged = parts.join(scores, "model_text", "left")
+    judged = parts.join(scores, "_address", "left")
     verdict = F.coalesce(F.col("_found.verdict"), F.when(fits, "allow").otherwise("block"))
     return judged.select(*pages.columns, "host", "path", F.col("_found.rule").alias("rule"), verdict.alias("verdict"), "url_score")
