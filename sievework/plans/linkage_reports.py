@@ -20,6 +20,7 @@ from sievework.operators.sketches import approx_quantiles, heavy_hitters, sample
 from sievework.operators.validation import accepted_files, lines_of
 from sievework.plans.gold_reports import make_spelling_variants_frame
 from sievework.plans.silver import quality_latest, typed_latest
+from sievework.session import fresh_root
 from sievework.sources.landing import Landing, resolve_latest
 
 log = logging.getLogger(__name__)
@@ -163,9 +164,19 @@ def impute_vehicle_years(landing: Landing, seed: int = 2026) -> tuple[DataFrame,
     return out, err
 
 
+def write_held_out(spark: SparkSession, name: str, figures: dict) -> str:
+    """Write a model's held-out figures as JSON lines ``measure, value`` under the shared folder; returns the path."""
+    path = f"{fresh_root(spark, name)}/held_out"
+    rows = [(k, None if v is None else str(v)) for k, v in figures.items()]
+    spark.createDataFrame(rows, "measure string, value string").coalesce(1).write.json(path)
+    log.info("%s: held-out figures written to %s", name, path)
+    return path
+
+
 def vehicle_year_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suggested model years for lines quarantined for a bad year."""
-    out, _ = impute_vehicle_years(Landing.load(spark, tables_dir))
+    """Suggested model years for lines quarantined for a bad year; the held-out errors are written beside."""
+    out, errors = impute_vehicle_years(Landing.load(spark, tables_dir))
+    write_held_out(spark, "vehicle_year_imputation", errors)
     return out
 
 
@@ -205,6 +216,7 @@ def predict_vehicle_types(landing: Landing, seed: int = 2026) -> tuple[DataFrame
 
 
 def vehicle_type_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted canonical types for lines whose type is missing or unknown."""
-    out, _ = predict_vehicle_types(Landing.load(spark, tables_dir))
+    """Predicted canonical types for lines whose type is missing or unknown; the held-out accuracy is written beside."""
+    out, accuracy = predict_vehicle_types(Landing.load(spark, tables_dir))
+    write_held_out(spark, "vehicle_type_prediction", accuracy)
     return out

@@ -256,8 +256,9 @@ def reason_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose quarantine rate stands far from the other files of their variant.
 
-    For each file the mean and population deviation of the *other* files come
-    from per-variant sums minus the file's own share, so no pairs are formed.
+    For each file the mean and population deviation of the *other* files are
+    put together from those of the files before and after it, so no pairs are
+    formed and no nearly equal sums are subtracted.
     The deviation is zero exactly when all other rates are equal, which is
     decided from the counts of distinct rates rather than from rounding.
     """
@@ -269,19 +270,22 @@ def file_quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = meta.join(rates, "file_id")
     by_variant = Window.partitionBy("variant")
     by_rate = Window.partitionBy("variant", "rate")
+    sides = [by_variant.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("file_id"), F.desc("file_id"))]
     r = r.select(
         "*",
-        F.count(F.lit(1)).over(by_variant).alias("n"),
-        F.sum("rate").over(by_variant).alias("s1"),
-        F.sum(F.col("rate") * F.col("rate")).over(by_variant).alias("s2"),
+        *[F.count("rate").over(side).alias(f"n{k}") for k, side in enumerate(sides)],
+        *[F.coalesce(F.avg("rate").over(side), F.lit(0.0)).alias(f"mean{k}") for k, side in enumerate(sides)],
+        *[F.coalesce(F.var_pop("rate").over(side), F.lit(0.0)).alias(f"var{k}") for k, side in enumerate(sides)],
         F.count(F.lit(1)).over(by_rate).alias("same_rate"),
         F.size(F.collect_set("rate").over(by_variant)).alias("distinct_rates"),
     )
-    others = F.col("n") - 1
-    mean = (F.col("s1") - F.col("rate")) / others
-    var = (F.col("s2") - F.col("rate") * F.col("rate")) / others - mean * mean
+    others = F.col("n0") + F.col("n1")
+    share0, share1 = (F.col(n) / F.nullif(others, F.lit(0)) for n in ("n0", "n1"))
+    mean = share0 * F.col("mean0") + share1 * F.col("mean1")
+    apart = F.col("mean0") - F.col("mean1")
+    var = share0 * F.col("var0") + share1 * F.col("var1") + share0 * share1 * apart * apart
     all_equal = (F.col("distinct_rates") == 1) | ((F.col("distinct_rates") == 2) & (F.col("same_rate") == 1))
-    z = F.when((others >= 2) & ~all_equal, (F.col("rate") - mean) / F.sqrt(F.greatest(var, F.lit(0.0))))
+    z = F.when((others >= 2) & ~all_equal, (F.col("rate") - mean) / F.nullif(F.sqrt(var), F.lit(0.0)))
     out = r.select("file_id", "variant", "rate", z.alias("z"))
     return out.withColumn("outlier", F.coalesce(F.abs("z") > 3, F.lit(False)))
 

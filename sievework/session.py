@@ -17,6 +17,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="sievework-"))
         base = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():

@@ -4,6 +4,7 @@ import pytest
 
 from sievework.operators.presets import VEHICLES
 from sievework.plans.incremental import load_daily_increment
+from sievework.plans.linkage_reports import write_held_out
 from sievework.plans.silver import SilverLayout, dispatch, run_silver, typed_file
 from sievework.plans.upserts import (
     CRASH_STATE,
@@ -14,6 +15,7 @@ from sievework.plans.upserts import (
     merge_vehicle_file,
     vehicle_merge_order,
 )
+from sievework.plans.vehicle_runs import silver_preview, silver_table_scan
 from sievework.session import fresh_root
 from sievework.sinks.versioned import VersionedTable
 from sievework.sources.landing import Landing, latest_snapshot, resolve_latest
@@ -171,3 +173,14 @@ def test_run_scan_is_pruned_to_one_file_and_the_contract_columns(landing):
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "VEHICLE_MODEL" not in read_schema and "VEHICLE_YEAR" in read_schema
     assert "Python" not in plan
+
+
+def test_preview_shows_rows_of_the_silver_table(spark, small_tables):
+    shown = silver_preview(spark, small_tables).collect()
+    table = silver_table_scan(spark, small_tables)
+    assert len(shown) == min(10, table.count()) and {tuple(r) for r in shown} <= {tuple(r) for r in table.collect()}
+
+
+def test_held_out_figures_are_written(spark):
+    path = write_held_out(spark, "figures", {"model_mae": 1.5, "baseline_mae": None})
+    assert {r.measure: r.value for r in spark.read.schema("measure string, value string").json(path).collect()} == {"model_mae": "1.5", "baseline_mae": None}

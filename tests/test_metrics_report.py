@@ -12,19 +12,19 @@ def summary(spark, rows):
 
 
 def test_summary_rows_then_reason_rows(spark):
-    s = summary(spark, [("2026-02-27", "dq_total", 10), ("2026-02-27", "dq_passed", 9)])
-    r = spark.createDataFrame([("2026-02-27", "missing_id", 1), ("2026-02-27", "invalid_date", 2)], REASON_SCHEMA)
+    s = summary(spark, [("2025-11-04", "total_rows_read", 482), ("2025-11-04", "total_clean", 455)])
+    r = spark.createDataFrame([("2025-11-04", "invalid_vehicle_year_range", 19), ("2025-11-04", "discard_missing_id", 8)], REASON_SCHEMA)
     out = [tuple(x) for x in metrics_report(s, r).collect()]
     assert out == [
-        ("2026-02-27", "dq_total", 10, None, None),
-        ("2026-02-27", "dq_passed", 9, None, None),
-        ("2026-02-27", "dq_reason_count", 1, "missing_id", 1),
-        ("2026-02-27", "dq_reason_count", 2, "invalid_date", 2),
+        ("2025-11-04", "total_rows_read", 482, None, None),
+        ("2025-11-04", "total_clean", 455, None, None),
+        ("2025-11-04", "dq_reason_count", 19, "invalid_vehicle_year_range", 19),
+        ("2025-11-04", "dq_reason_count", 8, "discard_missing_id", 8),
     ]
 
 
 def test_no_reasons_or_empty_reasons(spark):
-    s = summary(spark, [("2026-02-27", "dq_total", 10)])
+    s = summary(spark, [("2025-11-04", "total_rows_read", 482)])
     assert metrics_report(s, None).columns == ["run_date", "metric", "value", "reason", "count"]
     assert metrics_report(s, None).count() == 1
     assert metrics_report(s, spark.createDataFrame([], REASON_SCHEMA)).count() == 1

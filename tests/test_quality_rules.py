@@ -20,18 +20,18 @@ def run(df):
 @pytest.mark.parametrize("ctype", ["bigint", "string"])
 def test_valid_rows_are_clean_and_stamped(spark, ctype):
     cid = (lambda v: v) if ctype == "bigint" else (lambda v: None if v is None else str(v))
-    r = run(frame(spark, [(1, cid(10), 2010), (2, cid(11), Y + 1)], ctype))
+    r = run(frame(spark, [(70418, cid(4401), 1987), (70533, cid(4402), Y + 1), (70534, cid(4402), 1900)], ctype))
     clean = r.clean.collect()
-    assert len(clean) == 2 and all(row.run_date == RUN for row in clean)
+    assert len(clean) == 3 and all(row.run_date == RUN for row in clean)
     assert "dq_reasons" not in r.clean.columns and "route" not in r.clean.columns
     assert r.quarantine.count() == 0 and r.discard.count() == 0
 
 
 def test_year_out_of_range_is_quarantined(spark):
-    r = run(frame(spark, [(1, 10, 1899), (2, 11, Y + 2), (3, 12, None), (4, 13, 1900)]))
+    r = run(frame(spark, [(811, 52, 20019), (812, 52, Y + 2), (813, 60, None), (814, 61, 1900), (815, 61, 1899)]))
     q = {row.unique_id: row.dq_reasons for row in r.quarantine.collect()}
-    assert q == {1: "invalid_vehicle_year_range", 2: "invalid_vehicle_year_range", 3: "invalid_vehicle_year_range"}
-    assert [row.unique_id for row in r.clean.collect()] == [4]
+    assert q == dict.fromkeys((811, 812, 813, 815), "invalid_vehicle_year_range")
+    assert [row.unique_id for row in r.clean.collect()] == [814]
 
 
 def test_missing_year_column_quarantines_every_row(spark):
@@ -40,9 +40,9 @@ def test_missing_year_column_quarantines_every_row(spark):
 
 
 def test_missing_ids_are_discarded_with_all_reasons(spark):
-    r = run(frame(spark, [(None, 10, 2010), (2, None, 2010), (3, 12, 2010), (None, 10, 1899)]))
+    r = run(frame(spark, [(903, None, 1994), (None, 77, 2003), (904, 78, 2003), (None, None, 0)]))
     d = sorted((row.unique_id or 0, row.dq_reasons) for row in r.discard.collect())
-    assert d == [(0, "discard_missing_id"), (0, "invalid_vehicle_year_range;discard_missing_id"), (2, "discard_missing_id")]
+    assert d == [(0, "discard_missing_id"), (0, "invalid_vehicle_year_range;discard_missing_id"), (903, "discard_missing_id")]
     assert r.clean.count() == 1 and r.quarantine.count() == 0
 
 
@@ -66,10 +66,10 @@ def test_routes_are_disjoint_and_cover_every_row(spark):
 
 
 def test_summary_and_reason_counts(spark):
-    r = run(frame(spark, [(1, 10, 2010), (2, 11, 1899), (None, 12, 2010)]))
+    r = run(frame(spark, [(31, 5, 1999), (32, None, 1999), (33, 6, 3), (34, 6, 2015)]))
     s = {row.metric: row.value for row in metrics_summary(r.tagged, RUN).collect()}
-    assert s == {"total_rows_read": 3, "total_clean": 1, "total_quarantine": 1, "total_discard": 1}
-    r2 = run(frame(spark, [(1, 10, 1899), (None, 11, 1899)]))
+    assert s == {"total_rows_read": 4, "total_clean": 2, "total_quarantine": 1, "total_discard": 1}
+    r2 = run(frame(spark, [(35, 9, 212), (None, 9, 2999)]))
     reasons = [(row.reason, row["count"]) for row in metrics_by_reason(r2.tagged, RUN).collect()]
     assert reasons == [("invalid_vehicle_year_range", 2), ("discard_missing_id", 1)]
 
