@@ -76,6 +76,15 @@ def test_url_scores_see_queries_and_numbers(spark):
     assert rows[0].url_score > rows[1].url_score and rows[2].url_score > rows[3].url_score
 
 
+def test_url_characters_are_never_broadcast(spark, tmp_path, capsys):
+    urls = [(f"a.com/{k}", k % 2 == 0) for k in range(50)]
+    spark.createDataFrame(urls, "_address string, accepted boolean").write.parquet(f"{tmp_path}/urls")
+    known = spark.read.parquet(f"{tmp_path}/urls")
+    url_filter.address_scores(known, known).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("kind", ["json", "tiktoken"])
 def test_packing_round_trip(docs, no_docs, vocabulary, kind):
     from tokenizers import Tokenizer
