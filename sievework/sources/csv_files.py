@@ -2,7 +2,9 @@
 
 These read files on shared storage the way the landing tables were made:
 every field as text, the header naming the columns, missing-value tokens as
-NULL, quoted commas, doubled quotes and quoted newlines kept intact.
+NULL, quoted commas, doubled quotes and quoted newlines kept intact. An export
+is one file or, when many tasks wrote it, a folder of part files, each with the
+header.
 """
 
 from __future__ import annotations
@@ -21,17 +23,18 @@ from sievework.functions.text import map_null_tokens
 
 
 def latest_csv(spark: SparkSession, folder: str) -> str:
-    """Path of the most recently modified ``*.csv`` directly inside ``folder``.
+    """Path of the most recently modified ``*.csv`` directly inside ``folder``, a file or a folder of part files.
 
-    Ties on modification time go to the alphabetically first name. Only the
+    A folder is as new as its newest part. Ties on modification time go to the alphabetically first name. Only the
     listing is read, never file contents. No match raises FileNotFoundError.
     """
     try:
         listing = (
             spark.read.format("binaryFile")
             .load(f"{folder.rstrip('/')}/*.csv")
-            .select("path", "modificationTime")
-            .orderBy(F.col("modificationTime").desc(), F.col("path").asc())
+            .groupBy(F.regexp_replace("path", r"(\.csv)/part-[^/]*$", "$1").alias("path"))
+            .agg(F.max("modificationTime").alias("modified"))
+            .orderBy(F.col("modified").desc(), F.col("path").asc())
             .limit(1)
             .collect()
         )
@@ -59,41 +62,48 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
-def _open_blocks(lines: DataFrame) -> set[int]:
-    """Where the blocks begin that start inside a quoted field: an odd number of quotes stands before them."""
+def _open_blocks(lines: DataFrame) -> set[tuple[int, int]]:
+    """File and beginning of the blocks that start inside a quoted field: an odd number of quotes stands before them."""
     quotes = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
-    odd = [r for r in lines.groupBy("block").agg(quotes.alias("odd")).orderBy("block").collect()]
-    before = itertools.accumulate((r.odd for r in odd), operator.xor, initial=0)
-    return {r.block for r, inside in zip(odd, before) if inside}
+    odd = lines.groupBy("file", "block").agg(quotes.alias("odd")).orderBy("file", "block").collect()
+    inside = set()
+    for _, blocks in itertools.groupby(odd, lambda r: r.file):
+        blocks = list(blocks)
+        before = itertools.accumulate((r.odd for r in blocks), operator.xor, initial=0)
+        inside |= {(r.file, r.block) for r, within in zip(blocks, before) if within}
+    return inside
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``record``: the data records of a headered CSV as text, quoted newlines included; many tasks read a large file.
 
-    Spark cuts the file into blocks at any newline. Whether a block begins inside a quoted field follows from the
+    Spark cuts a file into blocks at any newline. Whether a block begins inside a quoted field follows from the
     quotes in the blocks before it, so these are counted first (one number per block reaches the driver). Each task
     then joins the lines of its own records, and only a record that crosses a block's end is put together from
     pieces. Empty lines between records are skipped.
     """
-    text = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_block_start").alias("block"))
+    text = spark.read.option("lineSep", "\n").text(path)
+    text = text.select("value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     inside = _open_blocks(text)
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``piece`` is 0 for a whole record, 1 for one's beginning and 2 for what follows of it in a later block."""
         block, held, piece, header = None, [], 0, False
-        schema = pa.schema([("block", pa.int64()), ("piece", pa.int32()), ("record", pa.string())])
+        schema = pa.schema([("file", pa.int64()), ("block", pa.int64()), ("piece", pa.int32()), ("record", pa.string())])
 
-        def told(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        def told(rows: list[tuple[tuple[int, int], int, str]]) -> pa.RecordBatch:
+            places, *rest = zip(*rows)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([*zip(*places), *rest], schema)], schema=schema)
 
         for batch in batches:
             out = []
             quotes = pc.count_substring(batch.column(0), '"').to_numpy(zero_copy_only=False)
-            for line, n, at in zip(batch.column(0).to_pylist(), quotes, batch.column(1).to_pylist(), strict=True):
+            places = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+            for line, n, at in zip(batch.column(0).to_pylist(), quotes, places, strict=True):
                 if at != block:
                     if held:
                         out.append((block, piece or 1, "\n".join(held)))
-                    block, held, header = at, [], at == 0
+                    block, held, header = at, [], at[1] == 0
                     piece = 2 if at in inside else 0
                     still_open = at in inside
                 held.append(line)
@@ -110,14 +120,21 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         if held:
             yield told([(block, piece or 1, "\n".join(held))])
 
-    joined = text.mapInArrow(join_lines, "block long, piece int, record string")
+    joined = text.mapInArrow(join_lines, "file long, block long, piece int, record string")
     if not inside:
         return joined.select("record")
-    begun = F.count_if(F.col("piece") == 1).over(Window.orderBy("block", F.col("piece").desc()))
-    crossing = joined.where("piece > 0").withColumn("begun", begun).groupBy("begun").agg(F.array_sort(F.collect_list(F.struct("block", "record"))).alias("pieces"))
+    begun = F.count_if(F.col("piece") == 1).over(Window.partitionBy("file").orderBy("block", F.col("piece").desc()))
+    crossing = joined.where("piece > 0").withColumn("begun", begun).groupBy("file", "begun").agg(F.array_sort(F.collect_list(F.struct("block", "record"))).alias("pieces"))
     return joined.where("piece = 0").select("record").unionByName(crossing.select(F.array_join("pieces.record", "\n").alias("record")))
 
 
+def _fields(records: DataFrame, kinds: list[str]) -> DataFrame:
+    """``f``: the fields ``c0, c1, ...`` of each record, read as the given types."""
+    columns = ", ".join(f"c{k} {kind}" for k, kind in enumerate(kinds))
+    options = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return records.select(F.from_csv("record", F.lit(columns), options).alias("f"))
+
+
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV with every column as text and null tokens as NULL.
 
@@ -130,9 +147,7 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     # Most records have no more commas than they should, and need no closer look.
     commas = F.length("record") - F.length(F.replace("record", F.lit(","), F.lit("")))
     failed = F.when((commas >= len(names)) & (surplus != ""), F.raise_error(F.lit(f"Surplus field values in {path}"))).otherwise(F.lit(True))
-    columns = ", ".join(f"c{k} string" for k in range(len(names)))
-    options = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = csv_records(spark, path).where(failed).select(F.from_csv("record", F.lit(columns), options).alias("f"))
+    parsed = _fields(csv_records(spark, path).where(failed), ["string"] * len(names))
     return parsed.select(*[map_null_tokens(F.col(f"f.c{k}")).alias(n) for k, n in enumerate(names)])
 
 
