@@ -152,8 +152,16 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with the column types that Spark infers from all its values, for exploration."""
-    return _reader(spark).option("inferSchema", True).csv(path)
+    """A headered CSV with the column types that Spark infers from all its values, for exploration.
+
+    Types are inferred from single records, so that many tasks read a large file.
+    """
+    names, records = csv_header(spark, path), csv_records(spark, path)
+    # Spark counts the columns in the first record; one of empty fields has no say in their types.
+    widest = spark.sparkContext.parallelize([",".join(['""'] * len(names))], 1)
+    inferred = _reader(spark).option("header", False).option("inferSchema", True).csv(widest.union(records.rdd.map(lambda r: r.record)))
+    parsed = _fields(records, [kind for _, kind in inferred.dtypes])
+    return parsed.select(*[F.col(f"f.c{k}").alias(n) for k, n in enumerate(names)])
 
 
 def inferred_types(spark: SparkSession, path: str) -> DataFrame:
