@@ -2,7 +2,8 @@
 
 Each landing file arrives as one Parquet file of its data lines (the line
 table's columns). The file source takes one file per micro-batch, oldest
-modification time first, and records what it has taken in the query's
+modification time first (all new files at once where their order is in the
+rows), and records what it has taken in the query's
 checkpoint, so a stopped query restarted on the same checkpoint neither
 loses nor repeats a file.
 
@@ -207,10 +208,11 @@ def run_first_arrival_stream(
     (arrival, line number, row) per unique_id in the checkpointed state
     store, so it survives restarts; each micro-batch writes the ids it
     updated under its batch id, and the first arrival is the minimum of all
-    updates of an id.
+    updates of an id. A minimum doesn't depend on which files come together,
+    so a micro-batch takes every new file, and many tasks share the work.
     """
     order = accepted.select("file_id", F.struct(F.col("modified_at").alias("t"), F.col("file_name").alias("n")).alias("arrival"))
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    lines = spark.readStream.schema(schema).parquet(landing_dir)
     typed = apply_contract(lines.join(F.broadcast(order), "file_id"), VEHICLES, keep=("file_id", "line_no", "arrival"), map_tokens=True)
     rest = [c for c in DEDUP_SCHEMA.fieldNames() if c != "unique_id"]
     firsts = (
