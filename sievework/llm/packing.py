@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sievework.llm.storage import stored
 from sievework.llm.tokens import tokenizer
 
-#: Documents encoded at once.
+#: Documents encoded or cut at once.
 ROWS = 500
 
 
@@ -41,6 +41,7 @@ def encode_partitions(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, np.int64)), batch.column(0), pa.array(starts), pa.array(lengths), pa.array(ids, pa.binary())], names=names
                 )
+        coder.forget()  # the worker lives on, and later steps need the room
 
     names = ["part", "id", "start", "length", "ids"]
     return docs.select(id_col, text_col).mapInArrow(run, f"part long, id {dict(docs.dtypes)[id_col]}, start long, length long, ids binary")
@@ -63,7 +64,7 @@ def pack(
     width = tokenizer(tokenizer_path).width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, whole.num_rows, ROWS)):
             rows, source = [], []
             for i, (at, raw) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2), strict=True)):
                 ids = np.frombuffer(raw.as_buffer(), width).astype("<u4")

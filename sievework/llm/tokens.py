@@ -69,6 +69,10 @@ class WordTokenizer:
         self.memory.update((w, ids) for w, ids in coded.items() if len(w) <= LONGEST)
         return [b"".join([self.memory.get(w) or coded[w] if w else b"" for w in ws]) for ws in words]
 
+    def forget(self) -> None:
+        """Drop the words seen so far."""
+        self.memory = {}
+
 
 def tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of ``path``, loaded once for each Python worker."""

@@ -85,6 +85,16 @@ def test_url_characters_are_never_broadcast(spark, tmp_path, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_packing_leaves_no_words_in_its_workers(spark, docs, vocabulary):
+    def remembered(batches):
+        from sievework.llm import tokens
+
+        yield from (pa.RecordBatch.from_pydict({"n": [len(t.memory) for t in tokens._known.values()]}) for _ in batches)
+
+    packing.pack(docs, vocabulary, end_id=1).count()
+    assert spark.range(0, 64, 1, 8).mapInArrow(remembered, "n long").where("n > 0").count() == 0
+
+
 @pytest.mark.parametrize("kind", ["json", "tiktoken"])
 def test_packing_round_trip(docs, no_docs, vocabulary, kind):
     from tokenizers import Tokenizer
